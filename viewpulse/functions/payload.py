@@ -10,11 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A JSON string literal in double or single quotes, with backslash escapes.
-_STRING_LITERAL = r"""("(?:[^"\\]|\\[\s\S])*"|'(?:[^'\\]|\\[\s\S])*')"""
+_STRING_LITERAL = r"""("(?:[^"\\]++|\\[\s\S])*+"|'(?:[^'\\]++|\\[\s\S])*+')"""
 # A comma directly before a closing brace or bracket, outside string literals.
 _TRAILING_COMMA = _STRING_LITERAL + r"""|,(?=\s*[}\]])"""
 # An unquoted object key (after '{' or ','), outside string literals.
 _BARE_KEY = _STRING_LITERAL + r"""|(?<=[{,])(\s*)([A-Za-z_$][A-Za-z0-9_$]*)(?=\s*:)"""
+# Cheap test for text that may need the rewrite: a comma before a closing
+# bracket, or a letter right after '{' or ','.
+_MAYBE_LENIENT = r""",\s*[}\]]|[{,]\s*[A-Za-z_$]"""
 # Private-use character that marks where a bare key needs its quotes.
 _MARK = "\ue000"
 
@@ -34,13 +37,16 @@ def lenient_json(payload: Column) -> Column:
     double quotes.  String literals (single or double quoted) are matched
     first and copied unchanged, so their contents are never rewritten.
     Single-quoted strings stay as they are: Spark's JSON reader accepts them.
+    Only payloads that may hold such syntax are rewritten; the rest pass
+    through after one cheap pattern test.
     """
     no_commas = F.regexp_replace(payload, _TRAILING_COMMA, "$1")
     marked = F.regexp_replace(no_commas, _BARE_KEY, "$1$2" + _MARK + "$3" + _MARK)
     # A string-literal match leaves two adjacent marks behind; a bare key never
     # does, because the key between its marks is never empty.
     unmarked = F.replace(marked, F.lit(_MARK + _MARK), F.lit(""))
-    return F.replace(unmarked, F.lit(_MARK), F.lit('"'))
+    rewritten = F.replace(unmarked, F.lit(_MARK), F.lit('"'))
+    return F.when(payload.rlike(_MAYBE_LENIENT), rewritten).otherwise(payload)
 
 
 def top_level_keys(json_text: Column) -> Column:

@@ -14,12 +14,12 @@ from viewpulse import feeds
 from viewpulse.operators.parse import parse_lines, valid_records
 from viewpulse.operators.upsert import upsert
 from viewpulse.operators.views import typed_view
-from viewpulse.sources.tables import read_log
+from viewpulse.sources.tables import read_log, spread
 
 
 def parsed(spark: SparkSession, base: str, feed: str) -> DataFrame:
     """Every line of a feed with its verdict (all log columns kept)."""
-    return parse_lines(read_log(spark, base, feed), feed)
+    return parse_lines(spread(read_log(spark, base, feed)), feed)
 
 
 def valid(spark: SparkSession, base: str, feed: str) -> DataFrame:
