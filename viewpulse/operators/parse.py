@@ -70,13 +70,17 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
         texts["loc1"] = _null_as_text(F.get(F.col("_loc"), 0))
         texts["loc2"] = _null_as_text(F.get(F.col("_loc"), 1))
 
-    staged = staged.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    out = [F.col(c) for c in lines.columns] + [F.col("reason")]
-    out.append(F.when(ok, row_key(texts["visitor_id"], texts["session_id"],
-                                  texts["time_event"])).alias("key"))
-    out += [F.when(ok, texts[c]).alias(c) for c in feeds.columns(feed)]
-    return staged.select(*out)
+    staged = staged.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
+    verdict = [F.col("_reason").alias("reason"),
+               F.when(ok, row_key(texts["visitor_id"], texts["session_id"],
+                                  texts["time_event"])).alias("key")]
+    verdict += [F.when(ok, texts[c]).alias(c) for c in feeds.columns(feed)]
+    # The verdict leaves through a one-row generator.  A filter on a generated
+    # column is never pushed below the generator, so filtering on ``reason``
+    # cannot drag the JSON parse into the scan's filter, where Catalyst would
+    # inline it once per reference and run it again after the filter.
+    return staged.select(*lines.columns, F.inline(F.array(F.struct(*verdict))))
 
 
 def verdicts(lines: DataFrame, feed: str) -> DataFrame:
