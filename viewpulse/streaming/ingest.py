@@ -41,10 +41,15 @@ def writer_id(checkpoint: str) -> str:
 
 
 def read_log_stream(spark: SparkSession, folder: str, feed: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed's Parquet log files from ``folder`` with a fixed schema."""
-    reader = (spark.readStream.schema(LOG_SCHEMA)
-              .option("pathGlobFilter", f"{LOG_TABLES[feed]}*.parquet"))
+                    max_files_per_trigger: int | None = None,
+                    file_glob: str | None = None) -> DataFrame:
+    """Stream the feed's Parquet log files from ``folder`` with a fixed schema.
+
+    By default the files are those named after the feed's log table; pass
+    ``file_glob`` for a folder that holds only this feed's files.
+    """
+    glob = file_glob or f"{LOG_TABLES[feed]}*.parquet"
+    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
