@@ -64,3 +64,26 @@ def test_profile_asof_matches_brute_force(spark, odd):
             assert pd.isna(row["country_name"]) and pd.isna(row["city"])
         else:
             assert (row["country_name"], row["city"]) == (match["country_name"], match["city"])
+
+
+def test_snapshot_table_refuses_existing_name(spark, odd):
+    import pytest
+
+    first = reports.visitor_join_table(spark, odd, name="vj_snapshot_test")
+    n = first.count()
+    with pytest.raises(Exception):
+        reports.visitor_join_table(spark, odd, name="vj_snapshot_test")
+    assert spark.table("vj_snapshot_test").count() == n
+
+
+def test_register_views_twice_keeps_data(spark, odd):
+    from viewpulse.plans import store
+
+    first = store.register_store_views(spark, odd).toPandas()
+    n = spark.table("behavior").count()
+    second = store.register_store_views(spark, odd).toPandas()
+    assert first.equals(second)
+    assert spark.table("behavior").count() == n
+    cols = second[second.object_name == "behavior_es"].column_name.tolist()
+    assert cols == ["session_id", "visitor_id", "@time", "type", "playerkey", "video_id", "https",
+                    "action", "content_time", "content_total_time"]

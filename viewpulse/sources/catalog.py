@@ -11,9 +11,11 @@ def drop_definitions(spark: SparkSession, names: list[str]) -> None:
     """Drop table or view definitions if present.  External tables keep their
     files, so stored data survives."""
     for name in names:
-        spark.catalog.dropTempView(name)
-        spark.sql(f"DROP VIEW IF EXISTS `{name}`")
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        if spark.catalog.dropTempView(name):
+            continue
+        if spark.catalog.tableExists(name):
+            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} IF EXISTS `{name}`")
 
 
 def declare_view(spark: SparkSession, name: str, df: DataFrame) -> None:
