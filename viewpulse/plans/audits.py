@@ -43,6 +43,15 @@ def overwritten_records(spark: SparkSession, base: str) -> DataFrame:
     return Q.overwritten(tagged_valid(spark, base))
 
 
+# Reference SQL of duplicate_line_report: exact line texts seen twice or more.
+DUPLICATE_LINES_SQL = """
+SELECT feed, min(seq) AS first_seq, count(*) AS n_copies, line
+FROM (SELECT 'behavior' AS feed, seq, line FROM behavior_log
+      UNION ALL SELECT 'demographic', seq, line FROM demographic_log)
+GROUP BY feed, line HAVING count(*) >= 2
+"""
+
+
 def duplicate_line_report(spark: SparkSession, base: str) -> DataFrame:
     parts = [read_log(spark, base, f).select(F.lit(f).alias("feed"), "seq", "line")
              for f in feeds.FEEDS]

@@ -13,33 +13,52 @@ from viewpulse.session import run_folder
 from viewpulse.sources import catalog
 from viewpulse.sources.tables import read_store_cells
 
-# The reference test below states behavior_cells_to_rows in SQL over the
-# store_cells table: the latest version of each known cell, pivoted by key.
-BEHAVIOR_CELLS_TO_ROWS_SQL = """
+def _cells_to_rows_sql(feed: str) -> str:
+    """DuckDB SQL binding the latest version of each known cell to columns."""
+    pairs = ", ".join(f"('{fam}','{q}')" for fam, q in feeds.cells(feed))
+    cols = ",\n  ".join(f"max(value) FILTER (WHERE qualifier = '{q}') AS {q}"
+                        for _, q in feeds.cells(feed))
+    return f"""
 WITH cur AS (
   SELECT row_key, family, qualifier, arg_max(value, version_ts) AS value
   FROM store_cells
-  WHERE table_name = 'behavior'
-    AND (family, qualifier) IN (('1','session_id'), ('1','visitor_id'), ('1','time_event'),
-        ('2','type'), ('2','playerkey'), ('2','video_id'), ('2','https'),
-        ('3','action'), ('3','content_time'), ('3','content_total_time'))
+  WHERE table_name = '{feed}' AND (family, qualifier) IN ({pairs})
   GROUP BY ALL
 )
 SELECT row_key AS key,
-  max(value) FILTER (WHERE qualifier = 'session_id') AS session_id,
-  max(value) FILTER (WHERE qualifier = 'visitor_id') AS visitor_id,
-  max(value) FILTER (WHERE qualifier = 'time_event') AS time_event,
-  max(value) FILTER (WHERE qualifier = 'type') AS type,
-  max(value) FILTER (WHERE qualifier = 'playerkey') AS playerkey,
-  max(value) FILTER (WHERE qualifier = 'video_id') AS video_id,
-  max(value) FILTER (WHERE qualifier = 'https') AS https,
-  max(value) FILTER (WHERE qualifier = 'action') AS action,
-  max(value) FILTER (WHERE qualifier = 'content_time') AS content_time,
-  max(value) FILTER (WHERE qualifier = 'content_total_time') AS content_total_time
+  {cols}
 FROM cur GROUP BY row_key
 """
 
 
+# DuckDB casts of the stored-text rules, per typed-view type.
+_SQL_CASTS = {
+    "string": "{c}",
+    "int": "CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+([.][0-9]*)?$') THEN "
+           "TRY_CAST(regexp_extract({c}, '^([+-]?[0-9]+)', 1) AS INTEGER) END",
+    "boolean": "CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "float": "CASE WHEN {c} = 'NaN' THEN 'NaN'::FLOAT WHEN regexp_matches({c}, "
+             "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN "
+             "TRY_CAST({c} AS FLOAT) END",
+}
+
+
+def _typed_view_sql(feed: str) -> str:
+    cols = ", ".join(_SQL_CASTS[t].format(c=c) + f" AS {c}"
+                     for c, t in feeds.typed_schema(feed)[1:])
+    return f"SELECT key, {cols} FROM ({_cells_to_rows_sql(feed)})"
+
+
+# Reference SQL of behavior_cells_to_rows over the store dump: the latest
+# version of each known cell, bound to columns by key.
+BEHAVIOR_CELLS_TO_ROWS_SQL = _cells_to_rows_sql(feeds.BEHAVIOR)
+
+# Reference SQL of the typed views over the store dump: the current cells of
+# each key bound to columns and cast by the stored-text rules.
+BEHAVIOR_TYPED_VIEW_SQL = _typed_view_sql(feeds.BEHAVIOR)
+DEMOGRAPHIC_TYPED_VIEW_SQL = _typed_view_sql(feeds.DEMOGRAPHIC)
+
+
 def stored_rows(spark: SparkSession, base: str, feed: str) -> DataFrame:
     return cells_to_rows(read_store_cells(spark, base), feed)
 
