@@ -24,7 +24,17 @@ def event_ts(time_event: Column) -> Column:
 
 
 def event_day(time_event: Column) -> Column:
-    return F.to_date(event_ts(time_event))
+    """UTC date of an epoch-seconds time_event, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(time_event / 86400).cast("int"))
+
+
+_UNIT_SECONDS = {"minute": 60, "hour": 3600, "day": 86400}
+
+
+def event_bucket(time_event: Column, unit: str) -> Column:
+    """Start of the UTC minute, hour or day of an epoch-seconds time_event."""
+    n = _UNIT_SECONDS[unit]
+    return F.timestamp_seconds(F.floor(time_event / n) * n)
 
 
 def finite(x: Column) -> Column:
@@ -91,7 +101,7 @@ def unique_audience(behavior: DataFrame) -> DataFrame:
 def time_histogram(behavior: DataFrame, unit: str = "hour") -> DataFrame:
     """Rows per UTC event-time bucket and action; empty buckets are absent."""
     b = behavior.where(F.col("time_event").isNotNull())
-    start = F.date_trunc(unit, event_ts(F.col("time_event")))
+    start = event_bucket(F.col("time_event"), unit)
     return b.groupBy(start.alias(f"{unit}_start"), "action").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -268,7 +278,7 @@ def visitor_retention(behavior: DataFrame) -> DataFrame:
 
 def active_visitors_per_minute(behavior: DataFrame) -> DataFrame:
     b = behavior.where(F.col("time_event").isNotNull())
-    minute = F.date_trunc("minute", event_ts(F.col("time_event"))).alias("minute_start")
+    minute = event_bucket(F.col("time_event"), "minute").alias("minute_start")
     sessions = b.select(minute, "visitor_id", "session_id").distinct()
     return sessions.groupBy("minute_start").agg(
         F.count_distinct("visitor_id").alias("n_visitors"),

@@ -57,7 +57,8 @@ def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
     """
     b = behavior_documents(spark, base)
     d = demographic_documents(spark, base)
-    day = F.to_date(F.timestamp_seconds(F.col("@time").cast("bigint"))).cast("string")
+    day = F.date_from_unix_date(
+        F.floor(F.col("@time").cast("bigint") / 86400).cast("int")).cast("string")
     panels = [
         b.where(day.isNotNull()).groupBy(day.alias("bucket"), F.col("action").alias("series"))
         .agg(F.count(F.lit(1)).cast("double").alias("value"))
