@@ -239,20 +239,25 @@ def action_transitions(behavior: DataFrame, bucket_seconds: int = 3600) -> DataF
 
     Sessions are ordered by (time_event, key).  Consecutive rows are paired
     with ``lead`` inside (visitor, session, time bucket), so one long or hot
-    session is spread over many tasks; each bucket's last row is paired with
+    session is spread over many tasks.  Each bucket's last row is paired with
     the first row of the session's next non-empty bucket through a summary of
-    one row per bucket.
+    one row per bucket.  Both branches read the same windowed rows, so the
+    input is parsed and shuffled once.
     """
     g = ["visitor_id", "session_id"]
     b = behavior.where(F.col("time_event").isNotNull()).select(
         *g, "time_event", "key", "action",
         F.floor(F.col("time_event") / bucket_seconds).alias("_bucket"))
     w = Window.partitionBy(*g, "_bucket").orderBy("time_event", "key")
-    inner = (b.withColumn("next_action", F.lead("action").over(w))
-             .where(F.col("next_action").isNotNull()).select("action", "next_action"))
-    order = F.struct("time_event", "key")
-    ends = b.groupBy(*g, "_bucket").agg(
-        F.min_by("action", order).alias("_first"), F.max_by("action", order).alias("_last"))
+    rows = (b.withColumn("next_action", F.lead("action").over(w))
+            .withColumn("_pos", F.row_number().over(w)))
+    inner = rows.where(F.col("next_action").isNotNull()).select("action", "next_action")
+    # First and last action of each bucket; the last row is the one without a
+    # successor inside its bucket.
+    ends = rows.where((F.col("_pos") == 1) | F.col("next_action").isNull()).groupBy(
+        *g, "_bucket").agg(
+        F.max(F.when(F.col("_pos") == 1, F.col("action"))).alias("_first"),
+        F.max(F.when(F.col("next_action").isNull(), F.col("action"))).alias("_last"))
     wb = Window.partitionBy(*g).orderBy("_bucket")
     across = (ends.withColumn("next_action", F.lead("_first").over(wb))
               .where(F.col("next_action").isNotNull())

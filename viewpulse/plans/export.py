@@ -50,36 +50,44 @@ def conform_documents(spark: SparkSession, base: str) -> DataFrame:
 def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
     """The viewer-behaviour dashboard as one long table of panel values.
 
-    Panels: actions per UTC day, top videos, https share, visitors per
-    country, rows per device type, and mean playback position per content
-    type.  Each panel is a grouping over the export documents;
-    columns are panel, bucket, series and value.
+    Panels: actions per UTC day, rows per video, https share, mean playback
+    position per content type (behavior documents); visitors per country and
+    rows per device type (demographic documents).  Each feed's documents are
+    unpivoted to (panel, bucket, series) and summarised in one grouping, so
+    every panel of a feed comes from one scan.  Columns: panel, bucket,
+    series, value.
     """
     b = behavior_documents(spark, base)
     d = demographic_documents(spark, base)
     day = F.date_from_unix_date(
         F.floor(F.col("@time").cast("bigint") / 86400).cast("int")).cast("string")
-    panels = [
-        b.where(day.isNotNull()).groupBy(day.alias("bucket"), F.col("action").alias("series"))
-        .agg(F.count(F.lit(1)).cast("double").alias("value"))
-        .withColumn("panel", F.lit("actions_per_day")),
-        b.groupBy(F.col("video_id").alias("bucket")).agg(
-            F.count(F.lit(1)).cast("double").alias("value"))
-        .withColumn("series", F.lit("rows")).withColumn("panel", F.lit("videos")),
-        b.groupBy(F.col("https").cast("string").alias("bucket")).agg(
-            F.count(F.lit(1)).cast("double").alias("value"))
-        .withColumn("series", F.lit("rows")).withColumn("panel", F.lit("https_share")),
-        d.groupBy(F.col("country_name").alias("bucket")).agg(
-            F.count_distinct("visitor_id").cast("double").alias("value"))
-        .withColumn("series", F.lit("visitors")).withColumn("panel", F.lit("countries")),
-        d.groupBy(F.col("device").alias("bucket")).agg(
-            F.count(F.lit(1)).cast("double").alias("value"))
-        .withColumn("series", F.lit("rows")).withColumn("panel", F.lit("devices")),
-        b.where(~F.isnan("content_time")).groupBy(F.col("type").alias("bucket")).agg(
-            F.avg(F.col("content_time").cast("double")).alias("value"))
-        .withColumn("series", F.lit("mean_position")).withColumn("panel", F.lit("playback")),
-    ]
-    out = panels[0]
-    for p in panels[1:]:
-        out = out.unionByName(p)
-    return out.select("panel", "bucket", "series", "value")
+    position = F.when(~F.isnan("content_time"), F.col("content_time").cast("double"))
+
+    def cell(panel, bucket, series, x=None, who=None):
+        return F.struct(F.lit(panel).alias("panel"), bucket.cast("string").alias("bucket"),
+                        F.lit(series).alias("series"),
+                        (x if x is not None else F.lit(None).cast("double")).alias("x"),
+                        (who if who is not None else F.lit(None).cast("string")).alias("who"))
+
+    # actions_per_day is split by action: its series is the action text.
+    b_cells = b.select(F.inline(F.array(
+        F.struct(F.lit("actions_per_day").alias("panel"), day.alias("bucket"),
+                 F.col("action").alias("series"), F.lit(None).cast("double").alias("x"),
+                 F.lit(None).cast("string").alias("who")),
+        cell("videos", F.col("video_id"), "rows"),
+        cell("https_share", F.col("https"), "rows"),
+        cell("playback", F.col("type"), "mean_position", position),
+    )))
+    d_cells = d.select(F.inline(F.array(
+        cell("countries", F.col("country_name"), "visitors", who=F.col("visitor_id")),
+        cell("devices", F.col("device"), "rows"),
+    )))
+    cells = b_cells.unionByName(d_cells).where(
+        (F.col("panel") != "actions_per_day") | F.col("bucket").isNotNull())
+    out = cells.groupBy("panel", "bucket", "series").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg("x").alias("_avg"),
+        F.count_distinct("who").alias("_who"))
+    value = (F.when(F.col("panel") == "playback", F.col("_avg"))
+             .when(F.col("panel") == "countries", F.col("_who").cast("double"))
+             .otherwise(F.col("_n").cast("double")))
+    return out.select("panel", "bucket", "series", value.alias("value"))
