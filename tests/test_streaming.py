@@ -63,3 +63,25 @@ def test_live_counts_equal_batch(spark, odd, scratch):
     want = valid(spark, odd, feeds.BEHAVIOR).groupBy("action").count().toPandas()
     assert dict(zip(got.action, got.n_lines)) == dict(zip(want.action, want["count"]))
     assert keyed(spark, odd, feeds.BEHAVIOR).count() > 0
+
+
+def test_live_session_state_and_daily_visitors(spark, odd):
+    import pandas as pd
+
+    from viewpulse.functions.event_time import event_time
+    from viewpulse.plans import live
+
+    v = valid(spark, odd, feeds.BEHAVIOR).select(
+        "seq", "visitor_id", "session_id", "action",
+        event_time(F.col("time_event")).alias("et")).toPandas()
+    got = live.streaming_session_activity(spark, odd).toPandas().set_index(
+        ["visitor_id", "session_id"])
+    last = v.sort_values("seq").groupby(["visitor_id", "session_id"]).action.last()
+    assert len(got) == len(last)
+    assert (got.loc[last.index, "last_action"] == last).all()
+    assert got.n_lines.sum() == len(v)
+    days = live.streaming_unique_visitors_per_day(spark, odd).toPandas()
+    t = v[v.et.notna()].copy()
+    t["day"] = pd.to_datetime(t.et).dt.date
+    want = t.groupby("day").visitor_id.nunique().to_dict()
+    assert dict(zip(days.day, days.n_visitors)) == want
