@@ -12,7 +12,7 @@ def frame(df):
     return df.toPandas().sort_values("key").reset_index(drop=True)
 
 
-def test_cells_to_rows_matches_reference_sql(spark, odd):
+def test_cells_to_rows_matches_duckdb_sql(spark, odd):
     got = frame(store.behavior_cells_to_rows(spark, odd))
     con = duckdb.connect()
     con.sql(f"create view store_cells as select * from '{odd}/store_cells.parquet'")

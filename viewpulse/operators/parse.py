@@ -79,7 +79,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     # The verdict leaves through a one-row generator.  A filter on a generated
     # column is never pushed below the generator, so filtering on ``reason``
     # cannot drag the JSON parse into the scan's filter, where Catalyst would
-    # inline it once per reference and run it again after the filter.
+    # inline it once per use and run it again after the filter.
     return staged.select(*lines.columns, F.inline(F.array(F.struct(*verdict))))
 
 

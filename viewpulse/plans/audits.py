@@ -43,7 +43,7 @@ def overwritten_records(spark: SparkSession, base: str) -> DataFrame:
     return Q.overwritten(tagged_valid(spark, base))
 
 
-# Reference SQL of duplicate_line_report: exact line texts seen twice or more.
+# DuckDB statement of duplicate_line_report: exact line texts seen twice or more.
 DUPLICATE_LINES_SQL = """
 SELECT feed, min(seq) AS first_seq, count(*) AS n_copies, line
 FROM (SELECT 'behavior' AS feed, seq, line FROM behavior_log

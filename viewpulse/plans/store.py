@@ -49,11 +49,11 @@ def _typed_view_sql(feed: str) -> str:
     return f"SELECT key, {cols} FROM ({_cells_to_rows_sql(feed)})"
 
 
-# Reference SQL of behavior_cells_to_rows over the store dump: the latest
+# DuckDB statement of behavior_cells_to_rows over the store dump: the latest
 # version of each known cell, bound to columns by key.
 BEHAVIOR_CELLS_TO_ROWS_SQL = _cells_to_rows_sql(feeds.BEHAVIOR)
 
-# Reference SQL of the typed views over the store dump: the current cells of
+# DuckDB statement of the typed views over the store dump: the current cells of
 # each key bound to columns and cast by the stored-text rules.
 BEHAVIOR_TYPED_VIEW_SQL = _typed_view_sql(feeds.BEHAVIOR)
 DEMOGRAPHIC_TYPED_VIEW_SQL = _typed_view_sql(feeds.DEMOGRAPHIC)
