@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import bpe, quality, toxicity
+from viewpulse.llm import bpe, chat, neighbours, quality, secrets, toxicity
+from viewpulse.llm.batches import stored
 from viewpulse.llm.samples import held_out
 from viewpulse.sources.tables import read_table
 
@@ -44,3 +45,30 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
     coded = bpe.encode_and_decode(read_table(spark, base, "documents"), bpe.read_vocabulary(VOCABULARY))
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts per pattern, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, base, "documents"))
+    written = "transform({}, s -> concat_ws(':', s.kind, s.start, s.end))"
+    return found.select(
+        "doc_id", *(F.expr(f"CAST(size(filter(spans, s -> s.kind = '{k}')) AS BIGINT)").alias(f"n_{k}")
+                    for k in ("assign", "access", "hex")),
+        F.expr(f"sha2(array_join({written.format("filter(spans, s -> s.kind != 'random')")}, ','), 256)").alias("base_sha256"),
+        F.expr(f"array_join({written.format('spans')}, ',')").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest what reading them back gives."""
+    formatted = stored(chat.format_conversations(turns), "conversations")
+    read = chat.read_conversations(formatted)
+    said = F.expr("array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')")
+    return formatted.select("conv_id", F.length("formatted").cast("bigint").alias("formatted_chars")).join(
+        read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                    F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256")),
+        "conv_id").select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
