@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import bpe, chat, neighbours, quality, secrets, toxicity
+from viewpulse.llm import bpe, chat, decontamination, neighbours, ngram_join, quality, secrets, toxicity, urls
 from viewpulse.llm.batches import stored
 from viewpulse.llm.samples import held_out
 from viewpulse.sources.tables import read_table
@@ -72,3 +72,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         read.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                     F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256")),
         "conv_id").select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie in windows of ten benchmark words."""
+    found = decontamination.find_passages(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", F.col("n_words").cast("bigint").alias("n_words"), F.size("hits").cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return urls.judge(read_table(spark, base, "pages"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Class of near copies and number of similar texts of every document."""
+    return ngram_join.similar_documents(read_table(spark, base, "documents"))

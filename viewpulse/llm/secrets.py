@@ -32,7 +32,7 @@ IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CODE = np.full(128, len(LETTERS), np.int64)
 CODE[[ord(c) for c in LETTERS]] = np.arange(len(LETTERS))
-LEAN = 5.0                               # transitions' worth of the single-character distribution
+LEAN = 50.0                              # transitions' worth of the single-character distribution
 CLEAR = 12.0                             # log-likelihood ratio of a reported token
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
