@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import bpe, chat, decontamination, neighbours, ngram_join, quality, secrets, toxicity, urls
+from viewpulse.llm import bpe, chat, decontamination, neighbours, ngram_join, quality, repeats, secrets, toxicity, urls
 from viewpulse.llm.batches import stored
 from viewpulse.llm.samples import held_out
 from viewpulse.sources.tables import read_table
@@ -91,3 +91,9 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Class of near copies and number of similar texts of every document."""
     return ngram_join.similar_documents(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    cut = repeats.remove_repeats(read_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
