@@ -20,7 +20,7 @@ def corpus(spark, scratch):
     leak = say(12)
     docs |= {400: docs[5], 401: docs[7] + " more", 402: f"{say(30)} {leak} {say(30)}", 403: say(30) + " password = hunter2hunter2",
              404: None, 405: ""}
-    rows = [(i, t, "en", "x", t and len(t)) for i, t in docs.items()]
+    rows = [(i, t, "en", "x", len(t or "")) for i, t in docs.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
