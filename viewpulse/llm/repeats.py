@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from viewpulse.llm.batches import flat_bytes, pieces, stored
 
 LEAST = 50                   # bytes of a repeated string
-GRAM = 16                    # bytes whose hash files it
+GRAM = 20                    # bytes whose hash files it
 SEGMENT = 512                # strings in one segment at most
+APART = 0x5851F42D4C957F2D   # keeps the hashes of different texts apart
 TASK_BYTES = 2 << 20         # segments that one transform covers
 
 
@@ -37,9 +38,11 @@ def filed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     h = data.astype(np.uint64)
     for k in (1, 2, 4):                                      # eight bytes in one number
         h = h[:-k] | (h[k:] << np.uint64(8 * k))
-    h = h * np.uint64(0x9E3779B97F4A7C15)
-    h ^= h >> np.uint64(29)
-    h = (h[:-8] * np.uint64(0xBF58476D1CE4E5B9)) ^ h[8:]
+    words, h = h, h[:len(h) - GRAM + 8] * np.uint64(0x9E3779B97F4A7C15)
+    for at in sorted({*range(8, GRAM - 8, 8), GRAM - 8}):
+        h ^= h >> np.uint64(29)
+        h *= np.uint64(0xBF58476D1CE4E5B9)
+        h ^= words[at:at + len(h)]
     h ^= h >> np.uint64(32)
     h *= np.uint64(0x94D049BB133111EB)
     width, k = LEAST - GRAM + 1, 1                           # short runs per string
@@ -61,19 +64,30 @@ def filed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """Suffix array by doubling; the last symbol must be unique."""
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    k = 1
-    while True:
-        later = np.append(rank[k:], np.zeros(min(k, len(rank)), np.int64))
-        key = rank * (len(rank) + 1) + later
-        order = np.argsort(key, kind="stable")
-        fresh = np.append(False, np.diff(key[order]) != 0)
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(fresh)
-        if rank[order[-1]] == len(rank) - 1:
-            return order
+    """Suffix array by doubling the sorted length; the last symbol must be unique.
+
+    A suffix's rank is the first row of those that still look alike.  Rows that
+    stand alone are not sorted again.
+    """
+    n, bits = len(symbols), int(symbols.max() + 1).bit_length()
+    key, k = symbols + 1, 1
+    while 2 * k * bits < 63:                                 # several symbols in one number
+        key = (key << k * bits) | np.append(key[k:], np.zeros(min(k, n), np.int64))
+        k *= 2
+    order, rank, rows = np.argsort(key, kind="stable"), np.empty(n, np.int64), np.arange(n)
+    key, found = key[order], order
+    while len(rows):
+        fresh = np.append(True, key[1:] != key[:-1])
+        rank[found] = np.maximum.accumulate(np.where(fresh, rows, 0))
+        alone = fresh & np.append(fresh[1:], True)
+        rows, found = rows[~alone], found[~alone]
+        later = found + k
+        key = rank[found] * (n + 1) + np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0)
+        again = np.argsort(key, kind="stable")
+        key, found = key[again], found[again]
+        order[rows] = found
         k *= 2
+    return order
 
 
 def common_prefix_groups(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,9 +178,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             data, offsets = flat_bytes(pa.array(texts, pa.binary()))
             hashes, at, start, count = filed(data, offsets)
             wanted = piece.column(2)
-            pairs = np.repeat(np.arange(len(texts)), np.diff(wanted.offsets.to_numpy()))
-            both = np.rec.fromarrays([pairs, wanted.flatten().to_numpy()])
-            keep = np.flatnonzero(np.isin(np.rec.fromarrays([at, hashes]), both))
+            owner = np.repeat(np.arange(len(texts)), np.diff(wanted.offsets.to_numpy()))
+            # One number for text and hash; a chance match only adds a segment to compare.
+            keep = np.flatnonzero(np.isin(hashes + at * APART, wanted.flatten().to_numpy() + owner * APART))
             begin = offsets[at[keep]] + start[keep]
             raw = data.tobytes()
             cuts = [raw[b:b + c - 1 + LEAST] for b, c in zip(begin.tolist(), count[keep].tolist())]
