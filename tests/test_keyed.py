@@ -66,3 +66,16 @@ def test_keyed_table_replay_and_compaction(spark, scratch):
     table.compact()
     assert sorted(map(tuple, table.read_rows().collect())) == before
     assert {r["action"] for r in table.read_rows().collect()} == {"stop", "play"}
+
+
+def test_compaction_while_a_batch_is_written_again(spark, scratch):
+    table = keyed_table(spark, f"{scratch}/t", feeds.BEHAVIOR).create_if_absent()
+    rows = keyed_rows(spark, [record(BEHAVIOR, action="play"), record(BEHAVIOR, time=1)])
+    table.write_batch(rows, "w", 0)
+    # A second attempt has begun: its folder exists, half full, but is not published.
+    rows.limit(1).write.parquet(f"{table.batches}/w/unfinished")
+    table.compact()
+    table.write_batch(rows, "w", 0)
+    assert table.read_rows().count() == 2
+    table.compact()
+    assert table.read_rows().count() == 2

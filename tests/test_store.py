@@ -1,5 +1,6 @@
 import duckdb
 import pandas as pd
+import pytest
 
 from viewpulse import feeds
 from viewpulse.operators.cells import cells_to_rows, merge_into_store, to_cells
@@ -62,3 +63,22 @@ def test_typed_views_cast_stored_text(spark, odd):
     assert numeric.loc[ms, "time_event"].notna().all()
     narrow = store.behavior_narrow(spark, odd)
     assert "time_event" not in narrow.columns and narrow.count() == len(typed)
+
+
+def test_declaring_again_keeps_documents_and_managed_tables(spark, sf001):
+    from viewpulse.plans.store import register_store_views
+
+    register_store_views(spark, sf001)
+    columns = spark.table("behavior_es").columns
+    before = spark.table("behavior_es").count()
+    spark.sql("INSERT INTO behavior_es SELECT " + ", ".join("NULL" for _ in columns))
+    register_store_views(spark, sf001)
+    assert spark.table("behavior_es").count() == before + 1
+    spark.sql("DROP TABLE behavior_es")
+    spark.range(3).write.saveAsTable("behavior_es")
+    try:
+        with pytest.raises(ValueError, match="managed"):
+            register_store_views(spark, sf001)
+        assert spark.table("behavior_es").count() == 3
+    finally:
+        spark.sql("DROP TABLE behavior_es")

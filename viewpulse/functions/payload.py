@@ -18,10 +18,13 @@ _BARE_KEY = _STRING_LITERAL + r"""|(?<=[{,])(\s*)([A-Za-z_$][A-Za-z0-9_$]*)(?=\s
 # Cheap test for text that may need the rewrite: a comma before a closing
 # bracket, or a letter right after '{' or ','.
 _MAYBE_LENIENT = r""",\s*[}\]]|[{,]\s*[A-Za-z_$]"""
-# Private-use character that marks where a bare key needs its quotes.
-_MARK = "\ue000"
+# A string literal and the empty pair of quotes that quoting bare keys leaves behind it.
+_AFTER_LITERAL = _STRING_LITERAL + r"""(?:"")?"""
 
-JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+# Field that holds the text of an object that the JSON reader refuses.
+UNREADABLE = "__unreadable"
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true",
+                "columnNameOfCorruptRecord": UNREADABLE}
 
 
 def strip_log_prefix(line: Column) -> Column:
@@ -41,11 +44,10 @@ def lenient_json(payload: Column) -> Column:
     through after one cheap pattern test.
     """
     no_commas = F.regexp_replace(payload, _TRAILING_COMMA, "$1")
-    marked = F.regexp_replace(no_commas, _BARE_KEY, "$1$2" + _MARK + "$3" + _MARK)
-    # A string-literal match leaves two adjacent marks behind; a bare key never
-    # does, because the key between its marks is never empty.
-    unmarked = F.replace(marked, F.lit(_MARK + _MARK), F.lit(""))
-    rewritten = F.replace(unmarked, F.lit(_MARK), F.lit('"'))
+    # A string-literal match gets an empty pair of quotes behind it, which the
+    # second pass takes away; no JSON text has two literals side by side.
+    quoted = F.regexp_replace(no_commas, _BARE_KEY, '$1$2"$3"')
+    rewritten = F.regexp_replace(quoted, _AFTER_LITERAL, "$1")
     return F.when(payload.rlike(_MAYBE_LENIENT), rewritten).otherwise(payload)
 
 
@@ -72,9 +74,10 @@ def text_fields(json_text: Column, names: tuple[str, ...]) -> Column:
 
     Strings come back unchanged, numbers and booleans as their JSON text
     (decimals as the shortest text of the double), objects and arrays as
-    compact JSON, and JSON null as SQL null.
+    compact JSON, and JSON null as SQL null.  ``UNREADABLE`` is null unless the
+    text is no JSON object, for example because of a raw line break in a string.
     """
-    schema = "struct<" + ", ".join(f"`{n}`: string" for n in names) + ">"
+    schema = "struct<" + ", ".join(f"`{n}`: string" for n in (*names, UNREADABLE)) + ">"
     return F.from_json(json_text, schema, JSON_OPTIONS)
 
 

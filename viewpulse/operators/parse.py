@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     keys = F.col("_keys")
     reason = (
         F.when(F.col("_payload").isNull(), F.lit("no_payload"))
-        .when(keys.isNull(), F.lit("bad_json"))
+        .when(keys.isNull() | F.col("_p")[P.UNREADABLE].isNotNull(), F.lit("bad_json"))
         .when(P.has_duplicate_key(keys), F.lit("duplicate_key"))
         .when(P.missing_any(keys, required), F.lit("missing_field"))
     )

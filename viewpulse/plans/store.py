@@ -9,7 +9,7 @@ from viewpulse.operators.cells import cells_to_rows, merge_into_store
 from viewpulse.operators.documents import DOCUMENTS
 from viewpulse.operators.views import narrow_view, numeric_view, typed_view
 from viewpulse.plans.current import keyed
-from viewpulse.session import run_folder
+from viewpulse.session import checkpoint_root, run_folder
 from viewpulse.sources import catalog
 from viewpulse.sources.tables import read_store_cells
 
@@ -111,13 +111,15 @@ def register_store_views(spark: SparkSession, base: str) -> DataFrame:
 
     behavior and demographic are views of the typed tables over the stored
     cells; the two export targets are external JSON tables, so dropping them
-    never deletes documents.  Returns the declared columns.
+    never deletes documents.  Their documents
+    stay in fixed folders under the checkpoint root, where a later declaration
+    finds them again.  Returns the declared columns.
     """
     names = ["behavior", "demographic", "behavior_es", "demographic_es"]
     catalog.drop_definitions(spark, names)
     catalog.declare_view(spark, "behavior", behavior_typed(spark, base))
     catalog.declare_view(spark, "demographic", demographic_typed(spark, base))
-    exports = run_folder(spark, "exports")
+    exports = f"{checkpoint_root(spark)}/viewpulse/exports"
     for feed, name, view in ((feeds.BEHAVIOR, "behavior_es", "behavior"),
                              (feeds.DEMOGRAPHIC, "demographic_es", "demographic")):
         docs = DOCUMENTS[feed](spark.table(view)).drop("doc_id")

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 
 def drop_definitions(spark: SparkSession, names: list[str]) -> None:
-    """Drop table or view definitions if present.  External tables keep their
-    files, so stored data survives."""
+    """Drop table or view definitions if present.
+
+    External tables keep their files.  A managed table would lose them, so it
+    is refused and stays as it is.
+    """
     for name in names:
         if spark.catalog.dropTempView(name):
             continue
         if spark.catalog.tableExists(name):
-            kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            stored = spark.catalog.getTable(name).tableType
+            if stored == "MANAGED":
+                raise ValueError(f"{name} is a managed table; dropping it would delete its data")
+            kind = "VIEW" if stored == "VIEW" else "TABLE"
             spark.sql(f"DROP {kind} IF EXISTS `{name}`")
 
 

@@ -48,17 +48,3 @@ def read_log(spark: SparkSession, base: str, feed: str) -> DataFrame:
 
 def read_store_cells(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(CELL_SCHEMA).parquet(table_path(base, STORE_CELLS))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound per line.  A small input stored in few row groups
-    would otherwise be parsed by one or two tasks; a round-robin repartition
-    of such an input is a cheap shuffle that lets every core parse.  Large
-    inputs already split into many partitions and are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from viewpulse import feeds
 from viewpulse.operators.parse import parse_lines, rejected_records, valid_records
 from viewpulse.operators.upsert import upsert
+from viewpulse.sources import files
 from viewpulse.sources.keyed_table import KeyedTable
-from viewpulse.sources.tables import LOG_SCHEMA, LOG_TABLES, spread
+from viewpulse.sources.tables import LOG_SCHEMA, LOG_TABLES
 
 
 def keyed_schema(feed: str) -> T.StructType:
@@ -60,7 +61,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, feed: str, table: KeyedTable,
     """Write one micro-batch: rejects, keyed rows and a stats row."""
     if batch.isEmpty():
         return
-    parsed = parse_lines(spread(batch), feed).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         part = f"writer={writer}/batch={batch_id}"
         rejected_records(parsed).write.mode("overwrite").parquet(f"{rejects}/{part}")
@@ -99,6 +100,8 @@ def start_ingest(lines: DataFrame, feed: str, root: str, checkpoint: str,
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """All rejected lines of an ingest, each seq once even if a batch was replayed."""
     schema = "seq bigint, line string, reason string, writer string, batch bigint"
+    if not files.exists(spark, f"{root}/rejects"):  # no batch had any line
+        return spark.createDataFrame([], "seq bigint, line string, reason string")
     df = spark.read.schema(schema).option("basePath", f"{root}/rejects").parquet(
         f"{root}/rejects")
     return df.select("seq", "line", "reason").dropDuplicates(["seq"])
@@ -107,6 +110,7 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
 def read_stats(spark: SparkSession, root: str) -> DataFrame:
     """lines and rejected summed over all batches of an ingest."""
     schema = "lines bigint, rejected bigint, writer string, batch bigint"
-    df = spark.read.schema(schema).parquet(f"{root}/stats")
+    some = files.exists(spark, f"{root}/stats")
+    df = spark.read.schema(schema).parquet(f"{root}/stats") if some else spark.createDataFrame([], schema)
     return df.agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
                   F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
