@@ -32,7 +32,7 @@ def test_groups_share_exactly_the_minimum_length():
             assert (group[j] == group[j - 1]) == (suffixes[j][:6] == suffixes[j - 1][:6])
 
 
-@pytest.mark.parametrize("task", [2 << 20, 2_000])
+@pytest.mark.parametrize("task", [4 << 20, 2_000])
 def test_cuts_equal_a_search_of_all_strings(spark, monkeypatch, task):
     monkeypatch.setattr(repeats, "TASK_BYTES", task)
     rng = random.Random(3)

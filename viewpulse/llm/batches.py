@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.session import run_folder
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: int = 1,
@@ -48,5 +48,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = run_folder(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -17,16 +17,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.batches import flat_bytes, pieces, stored
 
 LEAST = 50                   # bytes of a repeated string
-GRAM = 20                    # bytes whose hash files it
+GRAM = 16                    # bytes whose hash files it
 SEGMENT = 512                # strings in one segment at most
-APART = 0x5851F42D4C957F2D   # keeps the hashes of different texts apart
-TASK_BYTES = 2 << 20         # segments that one transform covers
+FILED = (1 << 48) - 1        # bits of a hash that look for other texts; chance matches are compared in full
+TASK_BYTES = 4 << 20         # text whose segments one transform covers, on average
 
 
 def filed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -156,13 +157,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             hashes, at, _, _ = filed(*flat_bytes(piece.column(1)))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), piece.column(0).take(pa.array(at))], names=["hash", "same"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes & FILED), piece.column(0).take(pa.array(at))],
+                                             names=["hash", "same"])
 
     # A hash counts if different texts have it; copies of one text are one.
     marked = rows.select(F.xxhash64(F.unhex(digest)).alias("same"), "text").mapInArrow(file, "hash bigint, same bigint")
     alike = Window.partitionBy("hash")
     shared = (marked.withColumns({"low": F.min("same").over(alike), "high": F.max("same").over(alike)})
-              .where("low != high").groupBy("same").agg(F.collect_set("hash").alias("hashes")))
+              .where("low != high").groupBy("same").agg(F.collect_set(F.expr("int(hash & 2147483647)")).alias("hashes")))
     wanted = firsts.withColumn("same", F.xxhash64("digest")).join(shared, "same").select(F.col("first").alias("id"), "hashes")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,17 +172,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             packed = [zlib.compress(t.encode("utf-8"), 1) for t in piece.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(packed, pa.binary())], names=["id", "packed"])
 
-    packed = rows.mapInArrow(pack, "id bigint, packed binary")     # texts travel compressed
+    # Texts travel compressed, and once: both joins below read the same shuffle, as both sides
+    # of it are filtered alike.
+    packed = rows.mapInArrow(pack, "id bigint, packed binary").where("id IS NOT NULL")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, size=4 << 20):
+        for piece in pieces(batches):
             texts = [zlib.decompress(p) for p in piece.column(1).to_pylist()]
             data, offsets = flat_bytes(pa.array(texts, pa.binary()))
             hashes, at, start, count = filed(data, offsets)
             wanted = piece.column(2)
             owner = np.repeat(np.arange(len(texts)), np.diff(wanted.offsets.to_numpy()))
             # One number for text and hash; a chance match only adds a segment to compare.
-            keep = np.flatnonzero(np.isin(hashes + at * APART, wanted.flatten().to_numpy() + owner * APART))
+            keep = np.flatnonzero(np.isin((at << 31) + (hashes & 0x7FFFFFFF),
+                                          (owner << 31) + wanted.flatten().to_numpy().astype(np.int64)))
             begin = offsets[at[keep]] + start[keep]
             raw = data.tobytes()
             cuts = [raw[b:b + c - 1 + LEAST] for b, c in zip(begin.tolist(), count[keep].tolist())]
@@ -188,38 +193,40 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 [pa.array(hashes[keep]), piece.column(0).take(pa.array(at[keep])), pa.array(start[keep].astype(np.int64)),
                  pa.array(cuts, pa.binary())], names=["hash", "id", "start", "segment"])
 
-    equal = Window.partitionBy("hash", "segment")
-    found = stored(packed.join(wanted, "id").mapInArrow(segments, "hash bigint, id bigint, start bigint, segment binary")
-                   .withColumn("first", F.min("id").over(equal)), "segments")
-    copies = found.where("id != first").selectExpr("id", "start", f"length(segment) - {LEAST - 1} AS count")
-    single = found.where("id = first")
-    size = single.agg(F.sum(F.length("segment"))).first()[0] or 0
+    # Segments move once: their task also orders equal ones.  Of these, the first
+    # document's is compared; all others hold only strings that it has as well.
+    size = known.agg(F.sum("size")).first()[0] or 0
     tasks = max(1, -(-size // TASK_BYTES))
+    found = (packed.join(wanted, "id").mapInArrow(segments, "hash bigint, id bigint, start bigint, segment binary")
+             .withColumn("task", F.pmod(F.xxhash64("hash"), F.lit(tasks))).repartition("task")
+             .withColumn("first", F.min("id").over(Window.partitionBy("task", "hash", "segment")))
+             .withColumn("count", F.length("segment") - (LEAST - 1))
+             .withColumn("segment", F.expr("CASE WHEN id = first THEN segment END")).drop("first"))
 
     def compare(group: pa.Table) -> pa.Table:
+        copies = group.filter(pc.is_null(group["segment"])).select(["id", "start", "count"])
+        group = group.filter(pc.is_valid(group["segment"]))
         _, place, count = np.unique(group["hash"].to_numpy(), return_inverse=True, return_counts=True)
         group = group.filter(pa.array(count[place] > 1))
-        out = {"id": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "count": pa.array([], pa.int32())}
-        if group.num_rows:
-            ids, start = group["id"].to_numpy(), group["start"].to_numpy()
-            segment, at = repeated_strings(group["segment"].to_pylist(), ids)
-            order = np.lexsort((at, segment))
-            segment, at = segment[order], at[order]
-            new = np.append(True, (np.diff(segment) != 0) | (np.diff(at) != 1))[:len(at)]
-            runs = np.flatnonzero(new)
-            out = {"id": ids[segment[runs]], "start": start[segment[runs]] + at[runs],
-                   "count": np.diff(np.append(runs, len(at))).astype(np.int32)}
-        return pa.table(out)
-
-    compared = (single.withColumn("task", F.pmod(F.xxhash64("hash"), F.lit(tasks))).groupBy("task")
-                .applyInArrow(compare, "id bigint, start bigint, count int"))
+        if not group.num_rows:
+            return copies
+        ids, start = group["id"].to_numpy(), group["start"].to_numpy()
+        segment, at = repeated_strings(group["segment"].to_pylist(), ids)
+        order = np.lexsort((at, segment))
+        segment, at = segment[order], at[order]
+        runs = np.flatnonzero(np.append(True, (np.diff(segment) != 0) | (np.diff(at) != 1))[:len(at)])
+        return pa.concat_tables([copies, pa.table(
+            {"id": ids[segment[runs]], "start": start[segment[runs]] + at[runs],
+             "count": np.diff(np.append(runs, len(at))).astype(np.int32)}, schema=copies.schema)])
+
+    compared = found.groupBy("task").applyInArrow(compare, "id bigint, start bigint, count int")
     again = (known.join(firsts, "digest").where(f"id != first AND size >= {LEAST}")
              .selectExpr("id", "0L AS start", f"size - {LEAST - 1} AS count"))
-    spans = (copies.unionByName(compared).unionByName(again)
+    spans = (compared.unionByName(again)
              .groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("spans")))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, size=4 << 20):
+        for piece in pieces(batches):
             texts = [zlib.decompress(p) for p in piece.column(1).to_pylist()]
             done = [cut(t, [(s["start"], s["count"]) for s in spans or []])
                     for t, spans in zip(texts, piece.column(2).to_pylist())]
