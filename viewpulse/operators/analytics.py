@@ -320,11 +320,14 @@ def country_device_cube(demographic: DataFrame) -> DataFrame:
     return cube.select("level", *dims, "n_rows", "n_visitors")
 
 
-def approx_unique_visitors(behavior: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct visitors per UTC day by HyperLogLog++ sketches (rsd 1%)."""
+def approx_unique_visitors(behavior: DataFrame, precision: int = 14) -> DataFrame:
+    """Distinct visitors per UTC day by HyperLogLog sketches of 2^precision registers.
+
+    The error is below 1 percent, and small counts are almost exact.
+    """
     b = behavior.where(F.col("time_event").isNotNull())
     return b.groupBy(event_day(F.col("time_event")).alias("day")).agg(
-        F.approx_count_distinct("visitor_id", rsd).alias("n_visitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("visitor_id", F.lit(precision))).alias("n_visitors"))
 
 
 def approx_percentiles(behavior: DataFrame, qs=(0.5, 0.9, 0.99),

@@ -63,15 +63,20 @@ def overwritten(valid: DataFrame) -> DataFrame:
     """Keys written by two or more valid lines: versions replaced and the winner."""
     return (valid.groupBy("feed", "key").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("texts").alias("n_versions"),
+        F.count_distinct(F.sha2(F.to_json("texts"), 256)).alias("n_versions"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("winning_seq"))
         .where(F.col("n_lines") >= 2))
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Exact line texts delivered more than once, per feed."""
-    return (lines.groupBy("feed", "line").agg(
+    """Exact line texts delivered more than once, per feed.
+
+    Lines are counted by hash first, so only repeated ones travel as text.
+    """
+    hashed = lines.withColumn("_hash", F.sha2("line", 256))
+    repeated = hashed.groupBy("feed", "_hash").count().where("count >= 2")
+    return (hashed.join(repeated, ["feed", "_hash"], "left_semi").groupBy("feed", "line").agg(
         F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
         .select("feed", "first_seq", "n_copies", "line"))
@@ -87,12 +92,9 @@ def numeric_id_audit(spark: SparkSession, valid: DataFrame) -> DataFrame:
 
     Exactly one row per feed and id field, zero when none is bad.
     """
-    rows = []
-    for field in ("visitor_id", "session_id"):
-        bad = to_bigint(F.col(field)).isNull()
-        rows.append(valid.where(bad).select("feed", F.lit(field).alias("field"),
-                                            F.col(field).alias("_id")))
-    bad_ids = rows[0].unionByName(rows[1])
+    ids = valid.select("feed", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("_id")) for c in ("visitor_id", "session_id")])))
+    bad_ids = ids.where(to_bigint(F.col("_id")).isNull())
     counts = bad_ids.groupBy("feed", "field").agg(
         F.count(F.lit(1)).alias("n_bad"), F.count_distinct("_id").alias("n_distinct_bad"))
     frame = spark.createDataFrame(

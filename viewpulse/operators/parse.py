@@ -8,6 +8,8 @@ Spark's JSON functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +95,6 @@ def valid_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """Lines that failed a test: seq, the raw line unchanged, and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+def rejected_records(parsed: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Lines that failed a test: what identifies them, the raw line unchanged, and the reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(*order, "line", "reason")

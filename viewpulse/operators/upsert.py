@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def upsert(valid: DataFrame, feed: str) -> DataFrame:
-    """Keyed table of a feed: per row key the texts of the greatest seq.
+def upsert(valid: DataFrame, feed: str, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Keyed table of a feed: per row key the texts of the last line by ``order``.
 
     Keys compare as exact text, so id pairs that build the same key collapse
     into one row; the event time plays no part, so late lines still win when
     they arrived last.
     """
-    cols = ["key", "seq", *feeds.columns(feed)]
-    return latest_per_key(valid.select(*cols), ["key"], [F.col("seq").desc()])
+    cols = ["key", *order, *feeds.columns(feed)]
+    return latest_per_key(valid.select(*cols), ["key"], [F.desc(c) for c in order])

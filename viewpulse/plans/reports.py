@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import analytics as A
 from viewpulse.operators import joins as J
+from viewpulse.operators import viewing as V
 from viewpulse.plans.current import current_behavior, current_demographic
 
 # Event-time range of the filtered-events report: 2024-03-10 up to, not
@@ -146,3 +147,23 @@ def visitor_join_table(spark: SparkSession, base: str, name: str | None = None)
 
     name = name or f"visitor_join_{uuid.uuid4().hex[:12]}"
     return materialize(visitor_join(spark, base), name, run_folder(spark, "visitor_join_table"))
+
+
+def session_drop_off(spark: SparkSession, base: str) -> DataFrame:
+    return V.session_drop_off(current_behavior(spark, base))
+
+
+def daily_watch_time(spark: SparkSession, base: str) -> DataFrame:
+    return V.daily_watch_time(current_behavior(spark, base))
+
+
+def peak_concurrent_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return V.peak_concurrent_sessions(current_behavior(spark, base))
+
+
+def also_watched(spark: SparkSession, base: str) -> DataFrame:
+    return V.also_watched(current_behavior(spark, base))
+
+
+def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
+    return V.impossible_travel(current_demographic(spark, base))

@@ -1,18 +1,23 @@
 """Streaming ingest of a feed: raw lines to the keyed table and reject table.
 
 Each micro-batch is parsed once, then written twice through ``foreachBatch``:
-rejected lines (seq, line, reason) to the reject table and the batch's latest
+rejected lines with their reason to the reject table and the batch's latest
 row per key to the keyed table, plus one stats row (lines, rejected).  Every
-write goes to a folder named by the writer and batch id in overwrite mode,
-so a batch replayed after a failure replaces its own output.  The writer id
-comes from the checkpoint location, so a restart on the same checkpoint
-continues the same folders while a new checkpoint never collides with an
-old one.  There is no watermark: late lines are always accepted.
+write goes to a folder named by the writer and batch id, so a batch replayed
+after a failure replaces its own output.  The writer id comes from the
+checkpoint location, so a restart on the same checkpoint continues the same
+folders while a new checkpoint never collides with an old one.  There is no
+watermark: late lines are always accepted.
+
+The columns that put lines in their order of arrival also identify a line.
+They depend on where lines come from: a log table (``SEQ``), the records of a
+topic with any number of partitions (``RECORD``) or spooled files (``FILE``).
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +32,20 @@ from viewpulse.sources import files
 from viewpulse.sources.keyed_table import KeyedTable
 from viewpulse.sources.tables import LOG_SCHEMA, LOG_TABLES
 
+SEQ = T.StructType().add("seq", "long")
+RECORD = T.StructType().add("arrived_at", "timestamp").add("kafka_partition", "integer").add("kafka_offset", "long")
+FILE = T.StructType().add("source_file", "string").add("block", "long").add("part", "string").add("row", "long")
 
-def keyed_schema(feed: str) -> T.StructType:
-    return T.StructType([T.StructField("key", T.StringType()), T.StructField("seq", T.LongType())]
-                        + [T.StructField(c, T.StringType()) for c in feeds.columns(feed)])
+# What the trace shows of a valid record.
+TRACED = {feeds.BEHAVIOR: "content_total_time", feeds.DEMOGRAPHIC: "line"}
 
+Trace = Callable[[DataFrame, int], None]
 
-def keyed_table(spark: SparkSession, root: str, feed: str) -> KeyedTable:
-    return KeyedTable(spark, root, keyed_schema(feed))
+
+def keyed_table(spark: SparkSession, root: str, feed: str, order: T.StructType = SEQ) -> KeyedTable:
+    texts = [T.StructField(c, T.StringType()) for c in feeds.columns(feed)]
+    schema = T.StructType([T.StructField("key", T.StringType()), *order.fields, *texts])
+    return KeyedTable(spark, root, schema, order=order.names)
 
 
 def writer_id(checkpoint: str) -> str:
@@ -46,48 +57,59 @@ def read_log_stream(spark: SparkSession, folder: str, feed: str,
                     file_glob: str | None = None) -> DataFrame:
     """Stream the feed's Parquet log files from ``folder`` with a fixed schema.
 
-    By default the files are those named after the feed's log table; pass
-    ``file_glob`` for a folder that holds only this feed's files.
+    By default these are the files and tables named after the feed's log
+    table; pass ``file_glob`` for a folder that holds only this feed's files.
     """
-    glob = file_glob or f"{LOG_TABLES[feed]}*.parquet"
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{LOG_TABLES[feed]}*.parquet")
+
+
+def print_trace(rows: DataFrame, _batch_id: int) -> None:
+    """Print every traced text, one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(row.trace)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, feed: str, table: KeyedTable,
-                 rejects: str, stats: str, writer: str) -> None:
+                 rejects: str, stats: str, writer: str, trace: Trace | None = None) -> None:
     """Write one micro-batch: rejects, keyed rows and a stats row."""
     if batch.isEmpty():
         return
     parsed = parse_lines(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         part = f"writer={writer}/batch={batch_id}"
-        rejected_records(parsed).write.mode("overwrite").parquet(f"{rejects}/{part}")
-        table.write_batch(upsert(valid_records(parsed), feed), writer, batch_id)
+        rejected_records(parsed, table.order).write.mode("overwrite").parquet(f"{rejects}/{part}")
+        table.write_batch(upsert(valid_records(parsed), feed, table.order), writer, batch_id)
         (parsed.agg(F.count(F.lit(1)).alias("lines"),
                     F.count("reason").alias("rejected"))
          .write.mode("overwrite").parquet(f"{stats}/{part}"))
+        if trace:
+            trace(valid_records(parsed).select(*table.order, F.col(TRACED[feed]).alias("trace")), batch_id)
     finally:
         parsed.unpersist()
 
 
 def start_ingest(lines: DataFrame, feed: str, root: str, checkpoint: str,
-                 trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, query_name: str | None = None,
+                 order: T.StructType = SEQ, trace: Trace | None = None) -> StreamingQuery:
     """Start the ingest of one feed into ``root`` (keyed, rejects, stats).
 
-    ``lines`` is a streaming DataFrame with at least ``seq`` and ``line``
-    (for example from a topic or from spooled files).  ``trigger`` is passed
-    to ``DataStreamWriter.trigger``; by default one micro-batch per second.
+    ``lines`` is a streaming DataFrame with ``line`` and the columns of
+    ``order``.  ``trigger`` is passed to ``DataStreamWriter.trigger``; by
+    default one micro-batch per second.  ``trace`` gets the valid records of
+    every batch, for example ``print_trace``.
     """
     spark = lines.sparkSession
-    table = keyed_table(spark, f"{root}/keyed", feed).create_if_absent()
+    table = keyed_table(spark, f"{root}/keyed", feed, order).create_if_absent()
     rejects, stats = f"{root}/rejects", f"{root}/stats"
     writer = writer_id(checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, feed, table, rejects, stats, writer)
+        ingest_batch(batch, batch_id, feed, table, rejects, stats, writer, trace)
 
     w = (lines.writeStream.foreachBatch(run)
          .option("checkpointLocation", checkpoint)
@@ -97,14 +119,14 @@ def start_ingest(lines: DataFrame, feed: str, root: str, checkpoint: str,
     return w.start()
 
 
-def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """All rejected lines of an ingest, each seq once even if a batch was replayed."""
-    schema = "seq bigint, line string, reason string, writer string, batch bigint"
+def read_rejects(spark: SparkSession, root: str, order: T.StructType = SEQ) -> DataFrame:
+    """All rejected lines of an ingest, each once even if a batch was replayed."""
+    schema = T.StructType([*order.fields]).add("line", "string").add("reason", "string")
     if not files.exists(spark, f"{root}/rejects"):  # no batch had any line
-        return spark.createDataFrame([], "seq bigint, line string, reason string")
-    df = spark.read.schema(schema).option("basePath", f"{root}/rejects").parquet(
-        f"{root}/rejects")
-    return df.select("seq", "line", "reason").dropDuplicates(["seq"])
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([*schema.fields]).add("writer", "string").add("batch", "long")
+    df = spark.read.schema(stored).option("basePath", f"{root}/rejects").parquet(f"{root}/rejects")
+    return df.select(*schema.names).dropDuplicates(order.names)
 
 
 def read_stats(spark: SparkSession, root: str) -> DataFrame:
