@@ -7,17 +7,21 @@ from viewpulse.functions.event_time import event_time
 from viewpulse.operators import documents as D
 from viewpulse.operators.parse import parse_lines, valid_records
 from viewpulse.operators.upsert import upsert
-from viewpulse.operators.views import typed_view
 from viewpulse.plans import audits
 
 
 def test_conform_refuses_non_finite_floats(spark):
     lines = [record(BEHAVIOR), record(BEHAVIOR, time=2, content_time="NaN"),
-             record(BEHAVIOR, time=3, content_total_time=None)]
-    view = typed_view(upsert(valid_records(parse_lines(log_df(spark, lines), feeds.BEHAVIOR)),
-                             feeds.BEHAVIOR), feeds.BEHAVIOR)
-    got = {r["doc_id"]: (r["accepted"], r["bad_field"])
-           for r in D.conform(D.behavior_documents(view), feeds.BEHAVIOR).collect()}
+             record(BEHAVIOR, time=3, content_total_time=None),
+             record(BEHAVIOR, time=1700000000123), record(BEHAVIOR, time="2024-03-01T10:00:00Z"),
+             record(BEHAVIOR, time="soon"), record(BEHAVIOR, time=None)]
+    docs = D.behavior_documents(upsert(valid_records(parse_lines(log_df(spark, lines), feeds.BEHAVIOR)), feeds.BEHAVIOR))
+    checked = D.conform(docs, feeds.BEHAVIOR).collect()
+    got = {r["doc_id"]: (r["accepted"], r["bad_field"]) for r in checked}
+    assert got["u1-s1-1700000000123"] == got["u1-s1-2024-03-01T10:00:00Z"] == got["u1-s1-null"] == (True, None)
+    assert got["u1-s1-soon"] == (False, "@time")
+    assert {r["doc_id"] for r in checked if r["document"]} == {"u1-s1-soon", "u1-s1-2"}
+    assert {r["doc_id"]: r["@time"] for r in docs.collect()}["u1-s1-1700000000123"] == "1700000000123"
     assert got["u1-s1-1700000000"] == (True, None)
     assert got["u1-s1-2"] == (False, "content_time")
     assert got["u1-s1-3"] == (True, None)

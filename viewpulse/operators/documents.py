@@ -1,4 +1,8 @@
-"""Search-index documents built from the typed tables, and their type check."""
+"""Search-index documents built from the keyed tables, and their type check.
+
+Documents carry the event time as its stored text: the index reads epoch
+seconds, epoch milliseconds and ISO times alike.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from viewpulse import feeds
 from viewpulse.functions.event_time import event_time
 from viewpulse.functions.geo import geo_point
+from viewpulse.operators.views import typed_view
 
 # Index field type of every document field; fields not listed are keywords.
 FIELD_TYPES = {
@@ -19,21 +24,25 @@ FIELD_TYPES = {
 }
 
 
-def behavior_documents(view: DataFrame) -> DataFrame:
-    """One document per key: the typed row without key, time as text named @time."""
-    return view.select(
+def _typed_with_time(rows: DataFrame, feed: str) -> DataFrame:
+    """Typed rows beside ``@time``, the stored time text (JSON null is null)."""
+    return typed_view(rows, feed, F.expr("nullif(time_event, 'null')").alias("@time"))
+
+
+def behavior_documents(rows: DataFrame) -> DataFrame:
+    """One document per keyed row: the typed row without key, time as text named @time."""
+    return _typed_with_time(rows, feeds.BEHAVIOR).select(
         F.col("key").alias("doc_id"), "session_id", "visitor_id",
-        F.col("time_event").cast("string").alias("@time"), "type", "playerkey", "video_id",
+        "@time", "type", "playerkey", "video_id",
         "https", "action", "content_time", "content_total_time")
 
 
-def demographic_documents(view: DataFrame, lat_first: bool = True) -> DataFrame:
-    """One document per key; ``type`` becomes ``type_event`` and the two
+def demographic_documents(rows: DataFrame, lat_first: bool = True) -> DataFrame:
+    """One document per keyed row; ``type`` becomes ``type_event`` and the two
     coordinates one 'lat,lon' text named ``geo``."""
     lat, lon = ("loc1", "loc2") if lat_first else ("loc2", "loc1")
-    return view.select(
-        F.col("key").alias("doc_id"), "session_id", "visitor_id",
-        F.col("time_event").cast("string").alias("@time"),
+    return _typed_with_time(rows, feeds.DEMOGRAPHIC).select(
+        F.col("key").alias("doc_id"), "session_id", "visitor_id", "@time",
         F.col("type").alias("type_event"), "playerkey", "video_id", "https", "browser", "os",
         "device", "host", geo_point(F.col(lat), F.col(lon)).alias("geo"),
         "country_name", "city")
@@ -56,14 +65,15 @@ def _field_ok(name: str, c: Column) -> Column:
 
 
 def conform(docs: DataFrame, feed: str) -> DataFrame:
-    """feed, doc_id, accepted and the first field (in document order) the
-    index would refuse."""
+    """feed, doc_id, accepted, the first field (in document order) the index
+    would refuse, and the whole refused document as JSON."""
     fields = [c for c in docs.columns if c != "doc_id"]
     first_bad = F.lit(None).cast("string")
     for name in reversed(fields):
         first_bad = F.when(~_field_ok(name, F.col(f"`{name}`")), F.lit(name)).otherwise(first_bad)
     return docs.select(F.lit(feed).alias("feed"), "doc_id",
-                       first_bad.isNull().alias("accepted"), first_bad.alias("bad_field"))
+                       first_bad.isNull().alias("accepted"), first_bad.alias("bad_field"),
+                       F.when(first_bad.isNotNull(), F.to_json(F.struct(*docs.columns))).alias("document"))
 
 
 DOCUMENTS = {feeds.BEHAVIOR: behavior_documents, feeds.DEMOGRAPHIC: demographic_documents}

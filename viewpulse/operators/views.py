@@ -7,7 +7,7 @@ read ids as 64-bit integers and event time as a timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse import feeds
@@ -20,10 +20,10 @@ NARROW_DROPS = {
 }
 
 
-def typed_view(rows: DataFrame, feed: str) -> DataFrame:
-    """key plus every stored column cast by its typed rule."""
+def typed_view(rows: DataFrame, feed: str, *more: Column) -> DataFrame:
+    """key plus every stored column cast by its typed rule, then ``more`` columns of the stored rows."""
     return rows.select(
-        "key", *[typed(F.col(c), t).alias(c) for c, t in feeds.typed_schema(feed)[1:]]
+        "key", *[typed(F.col(c), t).alias(c) for c, t in feeds.typed_schema(feed)[1:]], *more
     )
 
 

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse import feeds
+from viewpulse.functions.event_time import event_time, utc_day
 from viewpulse.functions.geo import geo_point
 from viewpulse.operators import documents as D
-from viewpulse.plans.current import current, current_demographic
+from viewpulse.plans.current import current_demographic, keyed
 from viewpulse.session import run_folder
 
 
 def behavior_documents(spark: SparkSession, base: str) -> DataFrame:
     """Behavior search documents, one per current key (doc_id is the key)."""
-    return D.behavior_documents(current(spark, base, feeds.BEHAVIOR))
+    return D.behavior_documents(keyed(spark, base, feeds.BEHAVIOR))
 
 
 def demographic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Demographic search documents with a 'lat,lon' geo field."""
-    return D.demographic_documents(current(spark, base, feeds.DEMOGRAPHIC))
+    return D.demographic_documents(keyed(spark, base, feeds.DEMOGRAPHIC))
 
 
 def write_documents(docs: DataFrame, target: str) -> None:
-    """Rebuild an export target: replace it with the documents as JSON lines."""
-    docs.write.mode("overwrite").json(target)
+    """Write the documents as JSON lines to a new folder; an existing one is refused."""
+    docs.write.mode("errorifexists").json(target)
 
 
 def geo_points(spark: SparkSession, base: str) -> DataFrame:
@@ -35,16 +36,16 @@ def geo_points(spark: SparkSession, base: str) -> DataFrame:
 def conform_documents(spark: SparkSession, base: str) -> DataFrame:
     """Check both feeds' documents against the index types.
 
-    Refused documents also go to a reject table with the failing field.
+    Refused documents are kept whole, with the failing field, in the partition
+    ``accepted=false`` of the written verdicts.
     """
     checks = [D.conform(behavior_documents(spark, base), feeds.BEHAVIOR),
               D.conform(demographic_documents(spark, base), feeds.DEMOGRAPHIC)]
     out = checks[0].unionByName(checks[1])
     folder = run_folder(spark, "document_checks")
-    out.write.mode("overwrite").parquet(folder)
-    checked = spark.read.parquet(folder)
-    checked.where(~F.col("accepted")).write.mode("overwrite").parquet(folder + "_refused")
-    return checked
+    out.write.partitionBy("accepted").parquet(folder)
+    schema = "feed string, doc_id string, bad_field string, document string, accepted boolean"
+    return spark.read.schema(schema).parquet(folder).select("feed", "doc_id", "accepted", "bad_field")
 
 
 def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
@@ -59,8 +60,7 @@ def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
     """
     b = behavior_documents(spark, base)
     d = demographic_documents(spark, base)
-    day = F.date_from_unix_date(
-        F.floor(F.col("@time").cast("bigint") / 86400).cast("int")).cast("string")
+    day = utc_day(event_time(F.col("@time"))).cast("string")
     position = F.when(~F.isnan("content_time"), F.col("content_time").cast("double"))
 
     def cell(panel, bucket, series, x=None, who=None):

@@ -120,9 +120,8 @@ def register_store_views(spark: SparkSession, base: str) -> DataFrame:
     catalog.declare_view(spark, "behavior", behavior_typed(spark, base))
     catalog.declare_view(spark, "demographic", demographic_typed(spark, base))
     exports = f"{checkpoint_root(spark)}/viewpulse/exports"
-    for feed, name, view in ((feeds.BEHAVIOR, "behavior_es", "behavior"),
-                             (feeds.DEMOGRAPHIC, "demographic_es", "demographic")):
-        docs = DOCUMENTS[feed](spark.table(view)).drop("doc_id")
+    for feed, name in ((feeds.BEHAVIOR, "behavior_es"), (feeds.DEMOGRAPHIC, "demographic_es")):
+        docs = DOCUMENTS[feed](stored_rows(spark, base, feed)).drop("doc_id")
         cols = [(f.name, f.dataType.simpleString()) for f in docs.schema.fields]
         catalog.declare_external(spark, name, f"{exports}/{name}", cols)
     return catalog.describe_columns(spark, names)
