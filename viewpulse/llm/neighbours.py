@@ -3,8 +3,9 @@
 Vectors are rotated at random, so that a few leading dimensions estimate the
 whole distance.  Within each probed list, candidates are read in blocks of
 columns; after every block a hypothesis test abandons those whose partial
-distance already rules out a place among the nearest.  Equal vectors are
-searched once.
+distance already rules out a place among the nearest.  A query brings along
+its k-th best score among some sampled vectors, so most candidates of every
+list fall at the first test.  Equal vectors are searched once.
 """
 
 from __future__ import annotations
@@ -24,17 +25,19 @@ TRIALS = 200             # of these, queries that set the number of probed lists
 RECALL = 0.97            # share of true neighbours that the probed lists must hold for the trials
 CANDIDATES = 8_192       # rows of a list that one task scans
 QUERIES = 8_192          # queries that one task answers
+BAR = 2_048              # sampled vectors that give each query its first bar
 COLUMNS = 16             # dimensions read between two tests
 DOUBT = 2.1              # width of the tests, in standard deviations
 
 
 @dataclass
 class Lists:
-    """Centres of the inverted lists, how many of them to probe, and the rotation."""
+    """Centres of the inverted lists, how many of them to probe, the rotation and some indexed vectors."""
 
     centres: np.ndarray
     probes: int
     rotation: np.ndarray
+    some: np.ndarray
 
     def assign(self, x: np.ndarray) -> np.ndarray:
         return np.argmin((self.centres ** 2).sum(1) - 2 * x @ self.centres.T, axis=1)
@@ -42,6 +45,13 @@ class Lists:
     def probe(self, q: np.ndarray) -> np.ndarray:
         return np.argsort(-(q @ self.centres.T), axis=1, kind="stable")[:, :self.probes]
 
+    def bar(self, q: np.ndarray, k: int) -> np.ndarray:
+        """Score that a query's ``k`` nearest reach at least."""
+        if len(self.some) < k:
+            return np.full(len(q), -np.inf)
+        parts = [np.partition(q[at:at + 512] @ self.some.T, -k, axis=1)[:, -k] for at in range(0, len(q), 512)]
+        return np.concatenate([np.zeros(0), *parts])
+
 
 def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
     """Cluster a sample and find how many lists hold its queries' neighbours."""
@@ -49,7 +59,7 @@ def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
     n, d = x.shape
     rotation = np.linalg.qr(rng.normal(size=(d, d)))[0]
     centres = x[rng.choice(n, max(1, round(n ** 0.5 / 2)), replace=False)]
-    lists = Lists(centres, 1, rotation)
+    lists = Lists(centres, 1, rotation, x[:BAR])
     for _ in range(8):
         own = lists.assign(x)
         size = np.bincount(own, minlength=len(centres))
@@ -65,15 +75,15 @@ def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
     return lists
 
 
-def scan(q: np.ndarray, x: np.ndarray, k: int, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
+def scan(q: np.ndarray, x: np.ndarray, k: int, bar: np.ndarray, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
     """Query and candidate indexes of the ``k`` largest inner products per query.
 
-    Both sides are rotated.  A candidate is as near as the k-th best so far
+    Both sides are rotated; no score below ``bar`` matters.  A candidate is as near as the k-th best so far
     only if its squared distance is at most ``reach``, which gives the tests.
     """
     m, d = q.shape
     qi, xi, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    kth = np.full(m, -np.inf)
+    kth = bar.copy()
     q2, x2 = (q ** 2).sum(1), (x ** 2).sum(1)
     for at in range(0, len(x), block):
         part = x[at:at + block]
@@ -100,7 +110,7 @@ def scan(q: np.ndarray, x: np.ndarray, k: int, block: int = 512) -> tuple[np.nda
         order = np.lexsort((xi, -score, qi))
         qi, xi, score = qi[order], xi[order], score[order]
         rank = np.arange(len(qi)) - np.searchsorted(qi, qi)
-        kth[qi[rank == k - 1]] = score[rank == k - 1]
+        kth[qi[rank == k - 1]] = np.maximum(kth[qi[rank == k - 1]], score[rank == k - 1])
         qi, xi, score = qi[rank < k], xi[rank < k], score[rank < k]
     return qi, xi
 
@@ -152,10 +162,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                near = lists.probe(_matrix(b.column(1))).astype(np.int32)
+                v = _matrix(b.column(1))
+                near, bar = lists.probe(v).astype(np.int32), pa.array(lists.bar(v, k + 1))
                 row = pa.array(np.repeat(np.arange(b.num_rows), near.shape[1]))
-                yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), *(c.take(row) for c in b.columns)],
-                                                 names=["list", "own", "v"])
+                yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), *(c.take(row) for c in (*b.columns, bar))],
+                                                 names=["list", "own", "v", "bar"])
 
     schema = f"list int, own {kind}, v array<double>"
     base = stored(distinct.select("own", "v").mapInArrow(assign, schema), "vector-lists")
@@ -163,7 +174,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     # One number per list: how many tasks share its rows.  The queries are split as well.
     shares = base.groupBy("list").agg(F.ceil(F.count("*") / CANDIDATES).cast("int").alias("shares"))
     blocks = max(1, -(-queries.count() // QUERIES))
-    queries = (queries.mapInArrow(probe, schema).join(F.broadcast(shares), "list")
+    queries = (queries.mapInArrow(probe, f"{schema}, bar double").join(F.broadcast(shares), "list")
                .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
                .withColumn("block", F.pmod(F.xxhash64("own"), F.lit(blocks)).cast("int")).drop("shares"))
     base = (base.join(F.broadcast(shares), "list")
@@ -173,7 +184,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     def search(q: pa.Table, x: pa.Table) -> pa.Table:
         a, b = _matrix(q["v"]), _matrix(x["v"])
         if len(a) and len(b):
-            qi, xi = scan(a @ lists.rotation, b @ lists.rotation, k + 1)
+            qi, xi = scan(a @ lists.rotation, b @ lists.rotation, k + 1, q["bar"].to_numpy())
         else:
             qi = xi = np.zeros(0, int)
         score = np.einsum("ij,ij->i", a[qi], b[xi]) if len(qi) else np.zeros(0)
