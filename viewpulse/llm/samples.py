@@ -29,9 +29,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
 
 
 def sampled_texts(docs: DataFrame, count: int, max_chars: int, key: str = "doc_id", text: str = "text") -> list[str]:
-    """Texts of ``count`` documents drawn by a hash of their key, without those
-    that are null, empty or longer than ``max_chars`` characters."""
+    """The first ``max_chars`` characters of ``count`` documents drawn by a hash
+    of their key, without null and empty texts."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     drawn = rows.select("key").where("key IS NOT NULL").orderBy(F.xxhash64("key"), "key").limit(count)
-    return (rows.where(F.length("text").between(1, max_chars)).join(F.broadcast(drawn), "key", "left_semi")
-            .select("text").toArrow()["text"].to_pylist())
+    return (rows.where("text != ''").join(F.broadcast(drawn), "key", "left_semi")
+            .select(F.substring("text", 1, max_chars).alias("text")).toArrow()["text"].to_pylist())

@@ -73,17 +73,19 @@ def fit_ratio(random: list[str], ordinary: list[str]) -> np.ndarray:
     return (logs[0] - logs[1]).ravel()
 
 
-def learn_ratio(texts: list[str]) -> np.ndarray | None:
-    """Fit both models: matched values are random strings; other tokens that
-    several texts hold are ordinary ones."""
-    random, ordinary = set(), Counter()
+def matched_identifiers(text: str) -> list[str]:
+    """What the pattern matches of a text hold, keywords left out."""
+    values = (ASSIGN.match(text, start)[2] if kind == 0 else text[start:end] for start, kind, end in pattern_spans(text))
+    return [t for value in values for t in IDENTIFIER.findall(value)]
+
+
+def learn_ratio(random: set[str], texts: list[str]) -> np.ndarray | None:
+    """Fit both models: ``random`` holds matched values; tokens outside of
+    matches that several texts hold are ordinary ones."""
+    ordinary = Counter()
     for text in texts:
-        spans = pattern_spans(text)
-        for start, kind, end in spans:
-            value = ASSIGN.match(text, start)[2] if kind == 0 else text[start:end]
-            random.update(IDENTIFIER.findall(value))
         rest, at = [], 0
-        for start, _, end in spans:
+        for start, _, end in pattern_spans(text):
             rest.append(text[at:max(start, at)])
             at = max(at, end)
         ordinary.update(set(IDENTIFIER.findall(" ".join([*rest, text[at:]]))))
@@ -112,17 +114,38 @@ def mask(text: str, spans: list[tuple[int, int, int]], by: str) -> str:
     return "".join([*out, text[at:]])
 
 
+def sampled_matches(rows: DataFrame, count: int, max_chars: int) -> set[str]:
+    """Matched identifiers of ``count`` documents that hold any, drawn by a hash
+    of their key from all ``rows`` (key, text); about ``max_chars`` characters each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            found = [matched_identifiers(t or "") for t in piece.column(1).to_pylist()]
+            full = [i for i, values in enumerate(found) if values]
+            ends = [np.cumsum([len(t) for t in found[i]]) for i in full]
+            some = [[t[:max_chars] for t in found[i][:np.searchsorted(e, max_chars) + 1]] for i, e in zip(full, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column(0).take(pa.array(full, pa.int64())), pa.array(some, pa.list_(pa.string()))],
+                names=["key", "found"])
+
+    kind = rows.schema[0].dataType.simpleString()
+    drawn = rows.mapInArrow(run, f"key {kind}, found array<string>").orderBy(F.xxhash64("key"), "key").limit(count)
+    return {t for values in drawn.select("found").toArrow()["found"].to_pylist() for t in values}
+
+
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
                  sample: int = 4000, max_chars: int = 20_000, masked_by: str = "[SECRET]") -> DataFrame:
     """Secrets in every whole text.
 
-    The Markov models are fitted on at most ``sample`` documents of at most
-    ``max_chars`` characters; if these hold no match, only patterns are used.
+    The model of random strings is fitted on at most ``sample`` of all documents
+    with a match, that of ordinary ones on as many of any kind, with about
+    ``max_chars`` characters of each.  Only patterns are used if no document
+    has a match, or no two drawn ones share a token.
     Returns the key, ``spans`` (kind, start and exclusive end in characters,
     by start) and ``masked``, the text without them, null where nothing was
     found.  A null text counts as empty.
     """
-    ratio = learn_ratio(sampled_texts(docs, sample, max_chars, key, text))
+    rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
+    ratio = learn_ratio(sampled_matches(rows, sample, max_chars), sampled_texts(docs, sample, max_chars, key, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -134,6 +157,5 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 [piece.column(0), pa.array(named, SPANS), pa.array(masked, pa.string())],
                 names=[key, "spans", "masked"])
 
-    rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
     kind = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(run, f"`{key}` {kind}, spans {SPANS_SQL}, masked string")
