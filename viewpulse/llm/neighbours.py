@@ -39,8 +39,16 @@ class Lists:
     def assign(self, x: np.ndarray) -> np.ndarray:
         return np.argmin((self.centres ** 2).sum(1) - 2 * x @ self.centres.T, axis=1)
 
-    def probe(self, q: np.ndarray) -> np.ndarray:
-        return np.argsort(-(q @ self.centres.T), axis=1, kind="stable")[:, :self.probes]
+    def order(self, q: np.ndarray) -> np.ndarray:
+        return np.argsort(-(q @ self.centres.T), axis=1, kind="stable")
+
+    def probe(self, q: np.ndarray, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row and list of every probe.  A query whose lists have fewer than
+        ``least`` of the ``held`` vectors searches all lists."""
+        near = self.order(q)
+        few = held[near[:, :self.probes]].sum(1) < least
+        row, place = np.nonzero(few[:, None] | (np.arange(near.shape[1]) < self.probes))
+        return row, near[row, place]
 
 
 def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
@@ -59,8 +67,7 @@ def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
     own = lists.assign(x)
     q = x[rng.choice(n, min(n, TRIALS), replace=False)]
     near = np.argsort(-(q @ x.T), axis=1)[:, :k]
-    lists.probes = len(centres)
-    place = np.argsort(lists.probe(q), axis=1)                       # place[q, l]: when list l is probed
+    place = np.argsort(lists.order(q), axis=1)                       # place[q, l]: when list l is probed
     lists.probes = int(np.quantile(np.take_along_axis(place, own[near], 1), RECALL, method="higher")) + 1
     return lists
 
@@ -118,8 +125,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     name and ``score``, computed in double precision on the original vectors.
     Ties go to the smaller key; a query is no neighbour of its own.  Vectors
     that are null, zero, of another length than most, or hold null or
-    non-finite components take no part.  Every such row is indexed; lists are
-    learned from a sample of ``SAMPLE`` vectors.
+    non-finite components take no part.  Every other row is indexed; lists are
+    learned from a sample of ``SAMPLE`` vectors.  A query gets fewer than ``k``
+    rows only if there are no more.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"),
                           F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -152,14 +160,17 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                near = lists.probe(_matrix(b.column(1))).astype(np.int32)
-                row = pa.array(np.repeat(np.arange(b.num_rows), near.shape[1]))
-                yield pa.RecordBatch.from_arrays([pa.array(near.ravel()), *(c.take(row) for c in b.columns)],
-                                                 names=["list", "own", "v"])
+                row, near = lists.probe(_matrix(b.column(1)), held, k + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(near.astype(np.int32)), *(c.take(pa.array(row)) for c in b.columns)],
+                    names=["list", "own", "v"])
 
     schema = f"list int, own {kind}, v array<double>"
     base = stored(distinct.select("own", "v").mapInArrow(assign, schema), "vector-lists")
     queries = distinct.join(asking.select("own").distinct(), "own", "left_semi").select("own", "v")
+    held = np.zeros(len(lists.centres), np.int64)
+    for r in base.groupBy("list").agg(F.count("*").alias("held")).collect():
+        held[r.list] = r.held
     # One number per list: how many tasks share its rows.  The queries are split as well.
     shares = base.groupBy("list").agg(F.ceil(F.count("*") / CANDIDATES).cast("int").alias("shares"))
     blocks = max(1, -(-queries.count() // QUERIES))
@@ -171,12 +182,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
 
     def search(q: pa.Table, x: pa.Table) -> pa.Table:
-        a, b = _matrix(q["v"]), _matrix(x["v"])
-        if len(a) and len(b):
+        qi, xi, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        if len(q) and len(x):                                        # some lists no query probes
+            a, b = _matrix(q["v"]), _matrix(x["v"])
             qi, xi = scan(a @ lists.rotation, b @ lists.rotation, k + 1)
-        else:
-            qi = xi = np.zeros(0, int)
-        score = np.einsum("ij,ij->i", a[qi], b[xi]) if len(qi) else np.zeros(0)
+            score = np.einsum("ij,ij->i", a[qi], b[xi])
         return pa.table({"asked": q["own"].take(pa.array(qi)), "own": x["own"].take(pa.array(xi)), "score": score})
 
     by = ("list", "share", "block")
