@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from viewpulse.llm import crf, quality, toxicity
@@ -91,3 +92,14 @@ def test_toxic_words_and_their_unseen_forms(spark):
     assert text[span.start:span.end] == "grumblehead"
     assert toxicity.toxic_scores(d.limit(0), t, t, "label").count() == 0
     assert {r.score for r in toxicity.toxic_scores(d, t.limit(0), t, "label").collect()} == {0.0}
+
+
+def test_few_toxic_documents_among_many_words_are_learned_from(monkeypatch):
+    """Made-up insults; the plain documents alone exceed the words trained from."""
+    monkeypatch.setattr(toxicity, "FIELD_WORDS", 500)
+    rng = random.Random(5)
+    bad = lambda: f"{prose(rng, 10)} grumblewit {prose(rng, 10)} snorkwort {prose(rng, 5)}"
+    texts = [prose(rng, 25) for _ in range(600)] + [bad() for _ in range(6)]
+    model = toxicity.fit_words(pa.array(texts), pa.array([0] * 600 + [1] * 6))
+    lengths, _, p = model.marginals([bad(), bad()])
+    assert all(part.max() >= 0.7 for part in np.split(p, np.cumsum(lengths)[:-1]))

@@ -30,7 +30,7 @@ LEAST = 3                    # different neighbours needed to learn a word or be
 NEAR = 1.0                   # words this close to a toxic document's strongest evidence are labelled toxic
 WINDOW = 40                  # words per training sequence
 KNOWN_WORDS = 400_000        # words remembered per Python worker
-FIELD_WORDS = 300_000        # words from which the field is trained
+FIELD_WORDS = 300_000        # words of each class from which the field is trained
 GAPS = 512                   # steps over plain words converge long before this many
 
 
@@ -135,11 +135,12 @@ def fit_words(texts: pa.Array, labels: pa.Array) -> ToxicWords:
     if not y.any():
         return model
     odds, marks, lengths = [], [], []
-    rows = np.random.default_rng(0).permutation(len(texts))
+    rows, used = np.random.default_rng(0).permutation(len(texts)), Counter()
     for text, toxic in ((texts[i], y[i]) for i in rows):
-        if sum(lengths) > FIELD_WORDS:
-            break
+        if used[toxic] > FIELD_WORDS:
+            continue
         values = model.odds(WORD.findall(text.lower()))
+        used[toxic] += len(values)
         odds.append(values)
         marks.append((values > max(values.max(initial=0) - NEAR, 1)) & bool(toxic))
         lengths += [min(WINDOW, len(values) - at) for at in range(0, len(values), WINDOW)]
