@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import bpe, chat, decontamination, neighbours, ngram_join, quality, repeats, secrets, toxicity, urls
+from viewpulse.llm import (bpe, chat, chunked_bpe, decontamination, neighbours, ngram_join, periodic_runs, quality, repeats,
+                           secrets, toxicity, urls, whitening)
 from viewpulse.llm.batches import stored
 from viewpulse.llm.samples import held_out
 from viewpulse.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 TOXIC_FROM = 0.7
 
 
@@ -97,3 +99,41 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     cut = repeats.remove_repeats(read_table(spark, base, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one with the most periods,
+    and digests of all runs and of the text without their repetitions."""
+    found = periodic_runs.periodic_runs(docs)
+    # Ratios are compared as products of whole numbers, so that ties are exact.
+    best = F.expr("""get(array_sort(runs, (a, b) -> CASE
+        WHEN a.length * b.period != b.length * a.period THEN IF(a.length * b.period > b.length * a.period, -1, 1)
+        WHEN a.start != b.start THEN IF(a.start < b.start, -1, 1)
+        ELSE IF(a.period < b.period, -1, IF(a.period > b.period, 1, 0)) END), 0)""")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.expr("sha2(array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), ''), 256)")
+        .alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def chunked_token_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Token count and digests of ids and decoded bytes of every document, encoded in overlapping chunks."""
+    coded = chunked_bpe.encode_and_decode(read_table(spark, base, "documents"), bpe.read_vocabulary(RANKS))
+    return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector's first 32 whitened components, one row for each, learned from all vectors as whole numbers."""
+    vectors = whitening.fixed_point(read_table(spark, base, "embeddings"), scale=64, offset=1_000_000)
+    learned = whitening.fit(vectors)
+    kind = vectors.schema["key"].dataType.simpleString()
+    if not learned:
+        return spark.createDataFrame([], f"vec_id {kind}, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    rows = whitening.apply(vectors, learned).select("key", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    explained = F.get(F.lit(learned.explained).cast("array<double>"), F.col("i"))
+    return rows.select(F.col("key").alias("vec_id"), (F.col("i") + 1).alias("component"), F.lit(learned.n).cast("bigint").alias("n"),
+                       "deviation", "whitened", explained.alias("explained"), F.lit(learned.identity_error).alias("identity_error"))
