@@ -79,3 +79,58 @@ def test_compaction_while_a_batch_is_written_again(spark, scratch):
     assert table.read_rows().count() == 2
     table.compact()
     assert table.read_rows().count() == 2
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_a_snapshot_is_read_without_shuffling_it(spark, scratch):
+    table = keyed_table(spark, f"{scratch}/t", feeds.BEHAVIOR).create_if_absent()
+    table.write_batch(keyed_rows(spark, [record(BEHAVIOR, time=t) for t in range(40)]), "w", 0)
+    table.compact()
+    assert exchanges(table.read_rows()) == 0 and table.read_rows().count() == 40
+    # Of the newer rows, one is as new as the snapshot's, one older and one has a new key.
+    newer = keyed_rows(spark, [record(BEHAVIOR, time=t, action="stop") for t in (0, 30, 99)])
+    table.write_batch(newer, "w", 1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = table.read_rows()
+        assert exchanges(got) == 1                              # the newer rows alone
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    want = {(f"u1-s1-{t}", "play") for t in range(40)} | {("u1-s1-99", "stop")}
+    want = want - {("u1-s1-0", "play")} | {("u1-s1-0", "stop")}
+    assert {(r.key, r.action) for r in got.collect()} == want
+    table.compact()
+    table.compact()
+    assert {(r.key, r.action) for r in table.read_rows().collect()} == want
+
+
+def test_markers_written_during_a_compaction_count(spark, scratch, monkeypatch):
+    table = keyed_table(spark, f"{scratch}/t", feeds.BEHAVIOR).create_if_absent()
+    table.write_batch(keyed_rows(spark, [record(BEHAVIOR)]), "w", 0)
+    # Two compactions end between a writer's look at the version and its marker.
+    version = table._version()
+    other = keyed_table(spark, f"{scratch}/t", feeds.BEHAVIOR)
+    other.compact()
+    other.compact()
+    seen = iter([version])
+    monkeypatch.setattr(table, "_version", lambda: next(seen, None) or other._version())
+    table.write_batch(keyed_rows(spark, [record(BEHAVIOR, time=7)]), "w", 1)
+    assert {r.key for r in other.read_rows().collect()} == {"u1-s1-1700000000", "u1-s1-7"}
+
+
+def test_replacing_a_table_keeps_batches_that_come_meanwhile(spark, scratch):
+    table = keyed_table(spark, f"{scratch}/t", feeds.BEHAVIOR).create_if_absent()
+    table.write_batch(keyed_rows(spark, [record(BEHAVIOR), record(BEHAVIOR, time=1)]), "w", 0)
+    reader = table.read_rows()
+
+    def build():
+        table.write_batch(keyed_rows(spark, [record(BEHAVIOR, time=3)]), "w", 1)
+        assert table.read_rows().count() == 3                   # still the old rows
+        return keyed_rows(spark, [record(BEHAVIOR, time=2)])
+
+    table.replace(build)
+    assert {r.key for r in table.read_rows().collect()} == {"u1-s1-2", "u1-s1-3"}
+    assert reader.count() == 2                                  # a reader that began before is not disturbed

@@ -24,28 +24,29 @@ FIELD_TYPES = {
 }
 
 
-def _typed_with_time(rows: DataFrame, feed: str) -> DataFrame:
+def _typed_with_time(rows: DataFrame, feed: str, more: tuple[str, ...]) -> DataFrame:
     """Typed rows beside ``@time``, the stored time text (JSON null is null)."""
-    return typed_view(rows, feed, F.expr("nullif(time_event, 'null')").alias("@time"))
+    return typed_view(rows, feed, F.expr("nullif(time_event, 'null')").alias("@time"), *more)
 
 
-def behavior_documents(rows: DataFrame) -> DataFrame:
-    """One document per keyed row: the typed row without key, time as text named @time."""
-    return _typed_with_time(rows, feeds.BEHAVIOR).select(
+def behavior_documents(rows: DataFrame, *more: str) -> DataFrame:
+    """One document per keyed row: the typed row without key, time as text named
+    @time, then the columns ``more`` of the stored rows."""
+    return _typed_with_time(rows, feeds.BEHAVIOR, more).select(
         F.col("key").alias("doc_id"), "session_id", "visitor_id",
         "@time", "type", "playerkey", "video_id",
-        "https", "action", "content_time", "content_total_time")
+        "https", "action", "content_time", "content_total_time", *more)
 
 
-def demographic_documents(rows: DataFrame, lat_first: bool = True) -> DataFrame:
+def demographic_documents(rows: DataFrame, *more: str, lat_first: bool = True) -> DataFrame:
     """One document per keyed row; ``type`` becomes ``type_event`` and the two
-    coordinates one 'lat,lon' text named ``geo``."""
+    coordinates one 'lat,lon' text named ``geo``.  The columns ``more`` follow."""
     lat, lon = ("loc1", "loc2") if lat_first else ("loc2", "loc1")
-    return _typed_with_time(rows, feeds.DEMOGRAPHIC).select(
+    return _typed_with_time(rows, feeds.DEMOGRAPHIC, more).select(
         F.col("key").alias("doc_id"), "session_id", "visitor_id", "@time",
         F.col("type").alias("type_event"), "playerkey", "video_id", "https", "browser", "os",
         "device", "host", geo_point(F.col(lat), F.col(lon)).alias("geo"),
-        "country_name", "city")
+        "country_name", "city", *more)
 
 
 def _field_ok(name: str, c: Column) -> Column:
@@ -64,16 +65,20 @@ def _field_ok(name: str, c: Column) -> Column:
     return c.isNull() | F.coalesce(ok, F.lit(False))
 
 
+def first_refused(docs: DataFrame) -> Column:
+    """Name of the first field, in document order, that the index would refuse."""
+    refused = F.lit(None).cast("string")
+    for name in reversed(docs.columns):
+        refused = F.when(~_field_ok(name, F.col(f"`{name}`")), F.lit(name)).otherwise(refused)
+    return refused
+
+
 def conform(docs: DataFrame, feed: str) -> DataFrame:
-    """feed, doc_id, accepted, the first field (in document order) the index
-    would refuse, and the whole refused document as JSON."""
-    fields = [c for c in docs.columns if c != "doc_id"]
-    first_bad = F.lit(None).cast("string")
-    for name in reversed(fields):
-        first_bad = F.when(~_field_ok(name, F.col(f"`{name}`")), F.lit(name)).otherwise(first_bad)
-    return docs.select(F.lit(feed).alias("feed"), "doc_id",
-                       first_bad.isNull().alias("accepted"), first_bad.alias("bad_field"),
-                       F.when(first_bad.isNotNull(), F.to_json(F.struct(*docs.columns))).alias("document"))
+    """feed, doc_id, accepted, the first field that the index would refuse, and
+    the whole refused document as JSON."""
+    refused = first_refused(docs)
+    return docs.select(F.lit(feed).alias("feed"), "doc_id", refused.isNull().alias("accepted"), refused.alias("bad_field"),
+                       F.when(refused.isNotNull(), F.to_json(F.struct(*docs.columns))).alias("document"))
 
 
 DOCUMENTS = {feeds.BEHAVIOR: behavior_documents, feeds.DEMOGRAPHIC: demographic_documents}

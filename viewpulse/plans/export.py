@@ -10,7 +10,14 @@ from viewpulse.functions.event_time import event_time, utc_day
 from viewpulse.functions.geo import geo_point
 from viewpulse.operators import documents as D
 from viewpulse.plans.current import current_demographic, keyed
+from viewpulse.plans.live import DRAIN, run_ingest
 from viewpulse.session import run_folder
+from viewpulse.sources.catalog import declare_view
+from viewpulse.sources.keyed_table import KeyedTable
+from viewpulse.streaming.export import document_table, rebuild_export, start_export
+from viewpulse.streaming.ingest import keyed_table
+
+REFUSED_VIEW = "refused_documents"
 
 
 def behavior_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -23,11 +30,6 @@ def demographic_documents(spark: SparkSession, base: str) -> DataFrame:
     return D.demographic_documents(keyed(spark, base, feeds.DEMOGRAPHIC))
 
 
-def write_documents(docs: DataFrame, target: str) -> None:
-    """Write the documents as JSON lines to a new folder; an existing one is refused."""
-    docs.write.mode("errorifexists").json(target)
-
-
 def geo_points(spark: SparkSession, base: str) -> DataFrame:
     d = current_demographic(spark, base)
     return d.select("key", geo_point(F.col("loc1"), F.col("loc2")).alias("geo"))
@@ -36,8 +38,8 @@ def geo_points(spark: SparkSession, base: str) -> DataFrame:
 def conform_documents(spark: SparkSession, base: str) -> DataFrame:
     """Check both feeds' documents against the index types.
 
-    Refused documents are kept whole, with the failing field, in the partition
-    ``accepted=false`` of the written verdicts.
+    Refused documents are kept whole, with the failing field.  The session's
+    view ``refused_documents`` shows those of the last check.
     """
     checks = [D.conform(behavior_documents(spark, base), feeds.BEHAVIOR),
               D.conform(demographic_documents(spark, base), feeds.DEMOGRAPHIC)]
@@ -45,7 +47,44 @@ def conform_documents(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "document_checks")
     out.write.partitionBy("accepted").parquet(folder)
     schema = "feed string, doc_id string, bad_field string, document string, accepted boolean"
-    return spark.read.schema(schema).parquet(folder).select("feed", "doc_id", "accepted", "bad_field")
+    checked = spark.read.schema(schema).parquet(folder)
+    declare_view(spark, REFUSED_VIEW, checked.where("NOT accepted").drop("accepted"))
+    return checked.select("feed", "doc_id", "accepted", "bad_field")
+
+
+def _exported(tables: dict[str, KeyedTable]) -> DataFrame:
+    """feed, doc_id, seq and the document as JSON, of both feeds' exports."""
+    parts = [t.read_rows().select(F.lit(feed).alias("feed"), "doc_id", "seq",
+                                  F.to_json(F.struct(*[f"`{c}`" for c in t.schema.fieldNames() if c not in ("doc_id", "seq")]))
+                                  .alias("document")) for feed, t in tables.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def periodic_export(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest both feeds, export what changed, and read the exported documents.
+
+    This job ends when everything is exported; ``start_export`` keeps running.
+    """
+    root = run_folder(spark, "export")
+    targets = {}
+    for feed in feeds.FEEDS:
+        run_ingest(spark, base, feed, f"{root}/{feed}")
+        source = keyed_table(spark, f"{root}/{feed}/keyed", feed)
+        start_export(source, feed, f"{root}/{feed}/export", DRAIN).awaitTermination()
+        targets[feed] = document_table(source, feed, f"{root}/{feed}/export")
+    return _exported(targets)
+
+
+def rebuilt_export(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest both feeds, export their whole tables anew, and read the documents."""
+    root = run_folder(spark, "export")
+    targets = {}
+    for feed in feeds.FEEDS:
+        run_ingest(spark, base, feed, f"{root}/{feed}")
+        source = keyed_table(spark, f"{root}/{feed}/keyed", feed)
+        rebuild_export(source, feed, f"{root}/{feed}/export")
+        targets[feed] = document_table(source, feed, f"{root}/{feed}/export")
+    return _exported(targets)
 
 
 def dashboard_panels(spark: SparkSession, base: str) -> DataFrame:
