@@ -17,10 +17,12 @@ topic with any number of partitions (``RECORD``) or spooled files (``FILE``).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,8 @@ from viewpulse.sources import files
 from viewpulse.sources.keyed_table import KeyedTable
 from viewpulse.sources.tables import LOG_SCHEMA, LOG_TABLES
 
+log = logging.getLogger(__name__)
+
 SEQ = T.StructType().add("seq", "long")
 RECORD = T.StructType().add("arrived_at", "timestamp").add("kafka_partition", "integer").add("kafka_offset", "long")
 FILE = T.StructType().add("source_file", "string").add("block", "long").add("part", "string").add("row", "long")
@@ -68,10 +72,20 @@ def read_log_stream(spark: SparkSession, folder: str, feed: str,
     return reader.parquet(f"{folder.rstrip('/')}/{LOG_TABLES[feed]}*.parquet")
 
 
-def print_trace(rows: DataFrame, _batch_id: int) -> None:
-    """Print every traced text, one partition at a time."""
-    for row in rows.toLocalIterator():
-        print(row.trace)
+def _print_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        for text in b["trace"].to_pylist():
+            print(text, flush=True)
+        yield b.slice(0, 0)
+
+
+def print_trace(rows: DataFrame, batch_id: int) -> None:
+    """Print every traced text in the task that holds it, to the executor's
+    output.  The driver only learns, and logs, how many there were."""
+    seen = Observation()
+    (rows.observe(seen, F.count(F.lit(1)).alias("records")).select("trace").mapInArrow(_print_texts, "trace string")
+     .write.format("noop").mode("overwrite").save())
+    log.info("batch %d: %d records traced", batch_id, seen.get["records"])
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, feed: str, table: KeyedTable,
