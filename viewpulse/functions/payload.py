@@ -81,6 +81,47 @@ def text_fields(json_text: Column, names: tuple[str, ...]) -> Column:
     return F.from_json(json_text, schema, JSON_OPTIONS)
 
 
+# How the JSON reader writes decimal numbers below 0.001 and from 10,000,000 on.
+_WITH_EXPONENT = r"^-?[0-9]\.[0-9]+E"
+
+
+def decimal_text(text: Column) -> Column:
+    """The fewest digits that read back as the same double, from a text with an exponent.
+
+    Plain from 0.0001 up to 10^16, with a digit after the point; beyond that
+    like 2e+23 or 1.5e-07.
+    """
+    rounded = F.format_string("%.15e", text.cast("double"))        # the reader may write a digit too many
+    short = F.when(rounded.cast("double") == text.cast("double"), F.upper(rounded)).otherwise(text)
+    digits = F.regexp_replace(F.regexp_extract(short, "^(.*)E", 1), r"\.?0+$", "")
+    power = F.regexp_extract(short, r"E\+?(-?[0-9]+)$", 1).cast("int")
+    plain = F.regexp_replace(short.try_cast("decimal(38,21)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return F.when(power.between(-4, 15), plain).otherwise(
+        F.concat(digits, F.when(power < 0, "e-").otherwise("e+"), F.format_string("%02d", F.abs(power))))
+
+
+def number_text(value: Column) -> Column:
+    """Text of a variant that is a decimal number; null for all others."""
+    text = F.try_variant_get(value, "$", "double").cast("string")
+    return F.when(F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE|FLOAT)"),
+                  F.when(text.contains("E"), decimal_text(text)).otherwise(text))
+
+
+def rewritten_numbers(json_text: Column, fields: Column, names: tuple[str, ...]) -> Column:
+    """Texts of the fields ``names`` that are decimal numbers, else null, as an array.
+
+    ``fields`` is what ``text_fields`` made of the same text.  The array is null
+    for the many objects none of whose texts looks like a number with an
+    exponent; only the others are parsed again, to tell numbers from strings.
+    """
+    values = F.from_json(json_text, "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">", JSON_OPTIONS)
+    texts = F.transform(F.array(values), lambda v: F.transform(F.array(*[v[n] for n in names]), number_text))
+    suspect = F.lit(False)
+    for n in names:
+        suspect = suspect | fields[n].rlike(_WITH_EXPONENT)
+    return F.when(suspect, F.get(texts, 0))
+
+
 # Nested device object, with each leaf kept as a variant so its JSON type can
 # be checked.
 _DEVICE_SCHEMA = (
@@ -109,4 +150,6 @@ def device_leaves(device_json: Column) -> Column:
 
 def location_items(location_json: Column) -> Column:
     """Array of item texts from the location array's JSON text; null if not an array."""
-    return F.from_json(location_json, "array<string>")
+    texts = F.transform(F.from_json(location_json, "array<variant>"),
+                        lambda v: F.coalesce(number_text(v), F.try_variant_get(v, "$", "string")))
+    return F.when(location_json.rlike("[0-9]E"), texts).otherwise(F.from_json(location_json, "array<string>"))

@@ -10,6 +10,8 @@ exchange.  No step collects a group into one task or onto the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -358,3 +360,27 @@ def top_videos(behavior: DataFrame, k: int = 10) -> DataFrame:
     top = counts.orderBy(F.desc("n_est"), F.asc("video_id")).limit(k)
     w = Window.orderBy(F.desc("n_est"), F.asc("video_id"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "video_id", "n_est")
+
+
+def daily_visitor_sketches(behavior: DataFrame, precision: int = 14) -> DataFrame:
+    """One summary of the visitors of each UTC event day, 16 kB at most, that can be merged."""
+    days = behavior.select(event_day(F.col("time_event")).alias("day"), "visitor_id").where("day IS NOT NULL")
+    return days.groupBy("day").agg(F.hll_sketch_agg("visitor_id", precision).alias("visitors"))
+
+
+def audience_between(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Estimated distinct visitors from ``first`` to ``last``, both included, from the summaries alone."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("visitors"))
+    return sketches.where(F.col("day").between(first, last)).agg(F.coalesce(merged, F.lit(0)).alias("n_visitors"))
+
+
+def trailing_audience(sketches: DataFrame, widths: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Estimated distinct visitors of the last ``widths`` days for every summarised day.
+
+    Each summary is dealt to the days that look back on it and merged there.
+    """
+    dealt = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(widths) - 1))))
+    dealt = dealt.withColumn("day", F.date_add("day", F.col("age")))
+    return dealt.groupBy("day").agg(
+        *(F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < w, F.col("visitors")))).alias(f"visitors_{w}d")
+          for w in widths), F.min("age").alias("newest")).where("newest = 0").drop("newest")

@@ -45,6 +45,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
         P.top_level_keys(norm).alias("_keys"),
         P.text_fields(norm, required).alias("_p"),
     )
+    staged = staged.withColumn("_numbers", P.rewritten_numbers(P.lenient_json(F.col("_payload")), F.col("_p"), required))
 
     keys = F.col("_keys")
     reason = (
@@ -57,7 +58,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     texts: dict[str, Column] = {}
     for f in feeds.FIELDS[feed]:
         if f.json not in ("device", "location"):
-            texts[f.column] = _null_as_text(F.col("_p")[f.json])
+            texts[f.column] = F.coalesce(F.get("_numbers", required.index(f.json)), F.col("_p")[f.json], F.lit("null"))
 
     if feed == feeds.DEMOGRAPHIC:
         staged = staged.withColumn("_dev", P.device_leaves(F.col("_p")["device"]))

@@ -8,6 +8,7 @@ from viewpulse.operators import analytics as A
 from viewpulse.operators import joins as J
 from viewpulse.operators import viewing as V
 from viewpulse.plans.current import current_behavior, current_demographic
+from viewpulse.session import run_folder
 
 # Event-time range of the filtered-events report: 2024-03-10 up to, not
 # including, 2024-03-17 (UTC epoch seconds).
@@ -142,7 +143,6 @@ def visitor_join_table(spark: SparkSession, base: str, name: str | None = None)
     """
     import uuid
 
-    from viewpulse.session import run_folder
     from viewpulse.sources.catalog import materialize
 
     name = name or f"visitor_join_{uuid.uuid4().hex[:12]}"
@@ -167,3 +167,10 @@ def also_watched(spark: SparkSession, base: str) -> DataFrame:
 
 def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return V.impossible_travel(current_demographic(spark, base))
+
+
+def trailing_audience(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct visitors of the last day, week and four weeks, from one stored summary per day."""
+    folder = run_folder(spark, "daily_visitors")
+    A.daily_visitor_sketches(current_behavior(spark, base)).write.parquet(folder)
+    return A.trailing_audience(spark.read.schema("day date, visitors binary").parquet(folder))
