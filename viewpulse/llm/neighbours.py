@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by an adaptive scan over dimensions.
 
 Vectors are rotated at random, so that a few leading dimensions estimate the
-whole distance.  Within each probed list, candidates are read in blocks of
-columns; after every block a hypothesis test abandons those whose partial
-distance already rules out a place among the nearest.  Equal vectors are
-searched once.
+whole distance.  Every query is first compared with a small sample of the
+vectors, which gives it a bar: the score that a neighbour must reach.  It is
+then sent to the lists that may hold better ones.  There, candidates are read
+in blocks of columns; after every block a hypothesis test abandons those whose
+partial distance already rules out reaching the bar.  The number of lists grows
+with the table.  Equal vectors are searched once.
 """
 
 from __future__ import annotations
@@ -22,10 +24,13 @@ from viewpulse.llm.batches import stored
 SAMPLE = 20_000          # vectors from which lists are learned
 TRIALS = 200             # of these, queries that set the number of probed lists
 RECALL = 0.97            # share of true neighbours that the probed lists must hold for the trials
-CANDIDATES = 8_192       # rows of a list that one task scans
-QUERIES = 8_192          # queries that one task answers
+FIRST = 2_048            # vectors that every query is compared with
+LIST = 4_096             # vectors that a list should hold; with over 10 million, lists get longer
+SHARE = 16_384           # vectors of a list that one task scans at most
+QUERIES = 32_768         # queries that one task answers at most
 COLUMNS = 16             # dimensions read between two tests
 DOUBT = 2.1              # width of the tests, in standard deviations
+FEW = 0.05               # share of pairs below which they are followed one by one
 
 
 @dataclass
@@ -42,25 +47,16 @@ class Lists:
     def order(self, q: np.ndarray) -> np.ndarray:
         return np.argsort(-(q @ self.centres.T), axis=1, kind="stable")
 
-    def probe(self, q: np.ndarray, held: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list of every probe.  A query whose lists have fewer than
-        ``least`` of the ``held`` vectors searches all lists."""
-        near = self.order(q)
-        few = held[near[:, :self.probes]].sum(1) < least
-        row, place = np.nonzero(few[:, None] | (np.arange(near.shape[1]) < self.probes))
-        return row, near[row, place]
 
-
-def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
+def learn_lists(x: np.ndarray, count: int, k: int, seed: int = 7) -> Lists:
     """Cluster a sample and find how many lists hold its queries' neighbours."""
     rng = np.random.default_rng(seed)
     n, d = x.shape
     rotation = np.linalg.qr(rng.normal(size=(d, d)))[0]
-    centres = x[rng.choice(n, max(1, round(n ** 0.5 / 2)), replace=False)]
-    lists = Lists(centres, 1, rotation)
+    lists = Lists(x[rng.choice(n, max(1, min(count, n // 8)), replace=False)], 1, rotation)
     for _ in range(8):
         own = lists.assign(x)
-        size = np.bincount(own, minlength=len(centres))
+        size = np.bincount(own, minlength=len(lists.centres))
         total = np.zeros_like(lists.centres)
         np.add.at(total, own, x)
         lists.centres = np.where(size[:, None] > 0, total / np.maximum(size, 1)[:, None], lists.centres)
@@ -72,44 +68,65 @@ def learn_lists(x: np.ndarray, k: int, seed: int = 7) -> Lists:
     return lists
 
 
-def scan(q: np.ndarray, x: np.ndarray, k: int, block: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Query and candidate indexes of the ``k`` largest inner products per query.
+def best(qi: np.ndarray, xi: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best pairs of every query, best first, and their ranks from 0."""
+    order = np.lexsort((xi, -score, qi))
+    qi, xi, score = qi[order], xi[order], score[order]
+    rank = np.arange(len(qi)) - np.searchsorted(qi, qi)
+    kept = rank < k
+    return qi[kept], xi[kept], score[kept], rank[kept]
+
+
+def reaching(q: np.ndarray, x: np.ndarray, bar: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a query and a candidate whose inner product reaches the query's bar.
 
-    Both sides are rotated.  A candidate is as near as the k-th best so far
-    only if its squared distance is at most ``reach``, which gives the tests.
+    It does so if their squared distance is at most ``q2 + x2 - 2 * bar``, to
+    which the tests compare the distance over the columns read so far.
     """
-    m, d = q.shape
-    qi, xi, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    kth = np.full(m, -np.inf)
+    (m, d), n = q.shape, len(x)
     q2, x2 = (q ** 2).sum(1), (x ** 2).sum(1)
-    for at in range(0, len(x), block):
-        part = x[at:at + block]
-        reach = q2[:, None] + x2[at:at + block] - 2 * kth[:, None]
-        a, b, inner, seen = None, None, None, 0
-        while seen < d:
-            cols = slice(seen, seen + COLUMNS)
-            if a is None:
-                inner = q[:, cols] @ part[:, cols].T
-                apart = (q[:, cols] ** 2).sum(1)[:, None] + (part[:, cols] ** 2).sum(1) - 2 * inner
-            else:
-                step = np.einsum("ij,ij->i", q[a, cols], part[b, cols])
-                inner = inner + step
-                apart = apart + (q[a, cols] ** 2).sum(1) + (part[b, cols] ** 2).sum(1) - 2 * step
-            seen = min(seen + COLUMNS, d)
-            slack = (1 + DOUBT / seen ** 0.5) ** 2 * seen / d if seen < d else 1 + 1e-9
-            stay = apart <= reach * slack + 1e-9
-            if a is None:
-                a, b = np.nonzero(stay)
-                inner, apart, reach = inner[a, b], apart[a, b], reach[a, b]
-            else:
-                a, b, inner, apart, reach = a[stay], b[stay], inner[stay], apart[stay], reach[stay]
-        qi, xi, score = np.append(qi, a), np.append(xi, b + at), np.append(score, inner)
-        order = np.lexsort((xi, -score, qi))
-        qi, xi, score = qi[order], xi[order], score[order]
-        rank = np.arange(len(qi)) - np.searchsorted(qi, qi)
-        kth[qi[rank == k - 1]] = score[rank == k - 1]
-        qi, xi, score = qi[rank < k], xi[rank < k], score[rank < k]
-    return qi, xi
+    inner, seen, cols = np.zeros((m, n)), 0, np.arange(n)
+    while seen < d:
+        part = slice(seen, seen + COLUMNS)
+        inner += q[:, part] @ x[cols, part].T
+        seen = min(seen + COLUMNS, d)
+        slack = (1 + DOUBT / seen ** 0.5) ** 2 * seen / d if seen < d else 1
+        least_q = ((q[:, :seen] ** 2).sum(1) - slack * (q2 - 2 * bar)) / 2
+        least_x = ((x[cols, :seen] ** 2).sum(1) - slack * x2[cols]) / 2
+        stay = inner >= least_q[:, None] + (least_x - 1e-9)
+        left = np.count_nonzero(stay)
+        if seen == d or left < FEW * stay.size:
+            break
+        wanted = stay.any(0)                                         # candidates that some query still follows
+        if not wanted.all():
+            inner, cols = inner[:, wanted], cols[wanted]
+    a, b = np.nonzero(stay)
+    score, b = inner[a, b], cols[b]
+    while seen < d and len(a):
+        part = slice(seen, seen + COLUMNS)
+        score = score + np.einsum("ij,ij->i", q[a, part], x[b, part])
+        seen = min(seen + COLUMNS, d)
+        slack = (1 + DOUBT / seen ** 0.5) ** 2 * seen / d if seen < d else 1
+        apart = (q[a, :seen] ** 2).sum(1) + (x[b, :seen] ** 2).sum(1) - 2 * score
+        stay = apart <= slack * (q2[a] + x2[b] - 2 * bar[a]) + 2e-9
+        a, b, score = a[stay], b[stay], score[stay]
+    return a, b, score
+
+
+def scan(q: np.ndarray, x: np.ndarray, bar: np.ndarray, k: int, rows: int = 1024, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    """Query and candidate indexes of at most ``k`` largest inner products per
+    query that reach its ``bar``.  Both sides are rotated."""
+    out = []
+    for top in range(0, len(q), rows):
+        part, level = q[top:top + rows], bar[top:top + rows].copy()
+        found = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        for at in range(0, len(x), block):
+            a, b, score = reaching(part, x[at:at + block], level)
+            *found, rank = best(*map(np.append, found, (a, b + at, score)), k)
+            full = rank == k - 1
+            level[found[0][full]] = np.maximum(level[found[0][full]], found[2][full])
+        out.append((found[0] + top, found[1]))
+    return tuple(map(np.concatenate, zip(*out))) if out else (np.zeros(0, int), np.zeros(0, int))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -125,7 +142,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     name and ``score``, computed in double precision on the original vectors.
     Ties go to the smaller key; a query is no neighbour of its own.  Vectors
     that are null, zero, of another length than most, or hold null or
-    non-finite components take no part.  Every other row is indexed; lists are
+    non-finite components take no part.  Every other row is searched; lists are
     learned from a sample of ``SAMPLE`` vectors.  A query gets fewer than ``k``
     rows only if there are no more.
     """
@@ -146,10 +163,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
                       .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                       .withColumn("own", F.col("ids")[0]), "distinct-vectors")
     asking = stored(rows.where("asks").join(distinct, "v").select(F.col("id").alias("query_id"), "own"), "queries")
-    sample = distinct.orderBy(F.xxhash64("own"), "own").limit(SAMPLE).select("v").toArrow()
+    sample = distinct.orderBy(F.xxhash64("own"), "own").limit(SAMPLE).select("own", "v").toArrow()
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], empty)
-    lists = learn_lists(_matrix(sample["v"]), k)
+    learned = _matrix(sample["v"])
+    lists = learn_lists(learned, -(-distinct.count() // LIST), k)
+    first, first_keys = learned[:FIRST], sample["own"].combine_chunks()[:FIRST]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best of the first vectors for each query, and the bar that they set."""
+        for b in batches:
+            if b.num_rows:
+                q = _matrix(b.column(1))
+                scores = q @ first.T
+                held = min(k + 1, len(first))
+                near = np.argpartition(-scores, held - 1, axis=1)[:, :held]
+                exact = np.einsum("ij,ikj->ik", q, first[near])
+                bar = pa.array(exact.min(1) if held > k else np.full(len(q), -np.inf))
+                offsets = pa.array(np.arange(len(q) + 1) * held, pa.int32())
+                keys = pa.ListArray.from_arrays(offsets, first_keys.take(pa.array(near.ravel())))
+                yield pa.RecordBatch.from_arrays([*b.columns, bar, keys, pa.ListArray.from_arrays(offsets, pa.array(exact.ravel()))],
+                                                 names=["own", "v", "bar", "near", "scores"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -160,40 +194,42 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                row, near = lists.probe(_matrix(b.column(1)), held, k + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(near.astype(np.int32)), *(c.take(pa.array(row)) for c in b.columns)],
-                    names=["list", "own", "v"])
+                near = lists.order(_matrix(b.column(1)))[:, :lists.probes]
+                row = pa.array(np.repeat(np.arange(len(near)), near.shape[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(near.ravel().astype(np.int32)), *(c.take(row) for c in b.columns)],
+                                                 names=["list", "own", "v", "bar"])
 
     schema = f"list int, own {kind}, v array<double>"
-    base = stored(distinct.select("own", "v").mapInArrow(assign, schema), "vector-lists")
-    queries = distinct.join(asking.select("own").distinct(), "own", "left_semi").select("own", "v")
-    held = np.zeros(len(lists.centres), np.int64)
-    for r in base.groupBy("list").agg(F.count("*").alias("held")).collect():
-        held[r.list] = r.held
-    # One number per list: how many tasks share its rows.  The queries are split as well.
-    shares = base.groupBy("list").agg(F.ceil(F.count("*") / CANDIDATES).cast("int").alias("shares"))
-    blocks = max(1, -(-queries.count() // QUERIES))
-    queries = (queries.mapInArrow(probe, schema).join(F.broadcast(shares), "list")
-               .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-               .withColumn("block", F.pmod(F.xxhash64("own"), F.lit(blocks)).cast("int")).drop("shares"))
-    base = (base.join(F.broadcast(shares), "list")
-            .withColumn("share", F.pmod(F.xxhash64("own"), F.col("shares")).cast("int")).drop("shares")
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    rest = distinct.select("own", "v").join(
+        F.broadcast(distinct.orderBy(F.xxhash64("own"), "own").limit(FIRST).select("own")), "own", "left_anti")
+    base = stored(rest.mapInArrow(assign, schema), "vector-lists")
+    queries = stored(distinct.join(asking.select("own").distinct(), "own", "left_semi").select("own", "v")
+                     .mapInArrow(compare, f"own {kind}, v array<double>, bar double, near array<{kind}>, scores array<double>"),
+                     "compared-queries")
+    probes = queries.select("own", "v", "bar").mapInArrow(probe, f"{schema}, bar double")
+    # Two numbers per list: how many tasks share its vectors and, if very many ask, its queries.
+    sizes = (base.groupBy("list").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("shares")).join(
+        probes.groupBy("list").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("blocks")), "list"))
+    parts = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    pick = lambda n: F.pmod(F.xxhash64("own"), F.col(n)).cast("int")
+    probes = probes.join(F.broadcast(sizes), "list").withColumn("block", pick("blocks")).withColumn("share", parts("shares"))
+    base = base.join(F.broadcast(sizes), "list").withColumn("share", pick("shares")).withColumn("block", parts("blocks"))
 
     def search(q: pa.Table, x: pa.Table) -> pa.Table:
         qi, xi, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-        if len(q) and len(x):                                        # some lists no query probes
+        if len(q) and len(x):
             a, b = _matrix(q["v"]), _matrix(x["v"])
-            qi, xi = scan(a @ lists.rotation, b @ lists.rotation, k + 1)
+            qi, xi = scan(a @ lists.rotation, b @ lists.rotation, q["bar"].to_numpy(), k + 1)
             score = np.einsum("ij,ij->i", a[qi], b[xi])
         return pa.table({"asked": q["own"].take(pa.array(qi)), "own": x["own"].take(pa.array(xi)), "score": score})
 
     by = ("list", "share", "block")
-    found = queries.groupBy(*by).cogroup(base.groupBy(*by)).applyInArrow(
+    found = probes.drop("shares", "blocks").groupBy(*by).cogroup(base.drop("shares", "blocks").groupBy(*by)).applyInArrow(
         search, f"asked {kind}, own {kind}, score double")
-    best = Window.partitionBy("asked").orderBy(F.desc("score"), "own")
-    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    found = found.unionByName(queries.select(F.col("own").alias("asked"), F.inline(F.arrays_zip("near", "scores")))
+                              .toDF("asked", "own", "score"))
+    top = Window.partitionBy("asked").orderBy(F.desc("score"), "own")
+    found = found.withColumn("place", F.row_number().over(top)).where(F.col("place") <= k + 1)
     near = found.join(distinct.select("own", "ids"), "own").select("asked", "score", F.explode("ids").alias("id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (asking.join(near, F.col("own") == F.col("asked")).where("id != query_id")
