@@ -132,20 +132,28 @@ def sampled_matches(rows: DataFrame, count: int, max_chars: int) -> set[str]:
     return {t for values in drawn.select("found").toArrow()["found"].to_pylist() for t in values}
 
 
-def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                 sample: int = 4000, max_chars: int = 20_000, masked_by: str = "[SECRET]") -> DataFrame:
-    """Secrets in every whole text.
+def fit_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 4000,
+                max_chars: int = 20_000) -> np.ndarray | None:
+    """Learn how random strings differ from ordinary identifiers.
 
     The model of random strings is fitted on at most ``sample`` of all documents
     with a match, that of ordinary ones on as many of any kind, with about
-    ``max_chars`` characters of each.  Only patterns are used if no document
-    has a match, or no two drawn ones share a token.
-    Returns the key, ``spans`` (kind, start and exclusive end in characters,
-    by start) and ``masked``, the text without them, null where nothing was
-    found.  A null text counts as empty.
+    ``max_chars`` characters of each.  None if no document has a match, or no
+    two drawn ones share a token.
+    """
+    rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
+    return learn_ratio(sampled_matches(rows, sample, max_chars), sampled_texts(docs, sample, max_chars, key, text))
+
+
+def search_secrets(docs: DataFrame, ratio: np.ndarray | None, key: str = "doc_id", text: str = "text",
+                   masked_by: str = "[SECRET]") -> DataFrame:
+    """Secrets in every whole text, by the patterns and what ``fit_secrets`` learned.
+
+    Returns the key (of any type, such as a struct of other columns), ``spans``
+    (kind, start and exclusive end in characters, by start) and ``masked``, the
+    text without them, null where nothing was found.  A null text counts as empty.
     """
     rows = docs.select(F.col(key), F.col(text).cast("string").alias("text"))
-    ratio = learn_ratio(sampled_matches(rows, sample, max_chars), sampled_texts(docs, sample, max_chars, key, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -159,3 +167,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     kind = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(run, f"`{key}` {kind}, spans {SPANS_SQL}, masked string")
+
+
+def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                 sample: int = 4000, max_chars: int = 20_000, masked_by: str = "[SECRET]") -> DataFrame:
+    """Learn from the documents and search them: see ``fit_secrets`` and ``search_secrets``."""
+    return search_secrets(docs, fit_secrets(docs, key, text, sample, max_chars), key, text, masked_by)
