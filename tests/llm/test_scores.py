@@ -103,3 +103,32 @@ def test_few_toxic_documents_among_many_words_are_learned_from(monkeypatch):
     model = toxicity.fit_words(pa.array(texts), pa.array([0] * 600 + [1] * 6))
     lengths, _, p = model.marginals([bad(), bad()])
     assert all(part.max() >= 0.7 for part in np.split(p, np.cumsum(lengths)[:-1]))
+
+
+def test_long_documents_are_learned_from(spark):
+    """Made-up documents of over 25,000 characters, none shorter."""
+    rng, rows = random.Random(8), []
+    for i in range(60):
+        bad = i % 2
+        lines = [prose(rng, 20) + (" grumblewit" if bad and rng.random() < 0.2 else "") for _ in range(260)]
+        rows.append((i, "\n".join(x.replace(" ", "%% ") if bad else x for x in lines), "x", bad))
+    assert min(len(r[1]) for r in rows) > 25_000
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = docs.selectExpr("doc_id", "1 - label AS quality", "label AS toxic")
+    learn = docs.where("doc_id < 40"), labels.where("doc_id < 40")
+    bad = {r[0] for r in rows if r[3] and r[0] >= 40}
+    rest = docs.where("doc_id >= 40")
+    good = quality.quality_scores(rest, *learn).where("score >= 0.5").collect()
+    assert {r.doc_id for r in good} == set(range(40, 60)) - bad
+    toxic = toxicity.toxic_scores(rest, *learn).where("score >= 0.7").collect()
+    assert {r.doc_id for r in toxic} == bad
+
+
+def test_offsets_of_toxic_words_after_letters_that_grow(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 20) + (" grumblewit " if i % 2 else " ") + prose(rng, 20), "x", i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, DOCS)
+    text = "\u0130\u0130\u0130 \u03a3\u00df grumblewit go"
+    odd = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = toxicity.toxic_scores(odd, docs, docs.selectExpr("doc_id", "label AS toxic")).first().spans
+    assert [text[s.start:s.end] for s in spans] == ["grumblewit"]

@@ -134,7 +134,7 @@ def quality_scores(docs: DataFrame, training: DataFrame, labels: DataFrame, labe
     """Score every whole text: 1 for good lines throughout, 0 for bad ones.
 
     The field is fitted on at most ``per_class`` labelled documents of each
-    class with at most ``max_chars`` characters.  Returns the key, ``score``,
+    class, on ``max_chars`` characters in a row of longer ones.  Returns the key, ``score``,
     ``n_lines`` and ``n_bad_lines``.  A null or empty text scores the share of
     good documents; without labels every score is 0.5.
     """

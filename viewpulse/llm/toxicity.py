@@ -34,6 +34,16 @@ FIELD_WORDS = 300_000        # words of each class from which the field is train
 GAPS = 512                   # steps over plain words converge long before this many
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, character by character in the same place: only
+    one letter, a capital I with a dot, would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
+def words_of(text: str) -> list[str]:
+    return WORD.findall(lowered(text))
+
+
 def _signs(word: str) -> list[str]:
     """A word's own text and its beginnings, which tell inflected forms of one stem."""
     return [word + " ", *(word[:n] for n in STEMS if len(word) >= n)]
@@ -48,7 +58,7 @@ def learn_evidence(texts: list[str], labels: np.ndarray) -> dict[str, float]:
     counts, total = (Counter(), Counter()), [1, 1]
     for y in (1, 0):
         pairs = set()
-        for words in (WORD.findall(t.lower()) for t, label in zip(texts, labels) if label == y):
+        for words in (words_of(t) for t, label in zip(texts, labels) if label == y):
             pairs.update(zip(["", *words], words))
         total[y] += len(pairs)
         for word, n in Counter(w for _, w in pairs).items():
@@ -90,7 +100,7 @@ class ToxicWords:
         """Words with evidence: how many each text has, their places and probabilities."""
         places, odds, gaps, tails = [], [], [], []
         for text in texts:
-            values = self.odds(WORD.findall(text.lower()))
+            values = self.odds(words_of(text))
             at = np.flatnonzero(values)
             places.append(at)
             odds.append(values[at])
@@ -139,7 +149,7 @@ def fit_words(texts: pa.Array, labels: pa.Array) -> ToxicWords:
     for text, toxic in ((texts[i], y[i]) for i in rows):
         if used[toxic] > FIELD_WORDS:
             continue
-        values = model.odds(WORD.findall(text.lower()))
+        values = model.odds(words_of(text))
         used[toxic] += len(values)
         odds.append(values)
         marks.append((values > max(values.max(initial=0) - NEAR, 1)) & bool(toxic))
@@ -155,7 +165,7 @@ def toxic_scores(docs: DataFrame, training: DataFrame, labels: DataFrame, label:
     """Score every whole text by the probability of its most toxic word.
 
     The field is fitted on at most ``per_class`` labelled documents of each
-    class with at most ``max_chars`` characters.  Returns the key, ``score``
+    class, on ``max_chars`` characters in a row of longer ones.  Returns the key, ``score``
     and ``spans``: start and end (exclusive, in characters) of the words that
     are toxic with a probability of 0.5 or more.  A null or empty text, and
     every text if no toxic document is labelled, scores 0.
@@ -173,7 +183,7 @@ def toxic_scores(docs: DataFrame, training: DataFrame, labels: DataFrame, label:
             for i, at in zip(row[p >= 0.5].tolist(), places[p >= 0.5].tolist()):
                 hits[i].add(at)
             for i, at in hits.items():
-                found = WORD.finditer(texts[i].lower())
+                found = WORD.finditer(lowered(texts[i]))
                 spans[i] = [{"start": m.start(), "end": m.end()} for n, m in enumerate(found) if n in at]
             yield pa.RecordBatch.from_arrays(
                 [piece.column(0), pa.array(score), pa.array(spans, SPANS)], names=[key, "score", "spans"])
