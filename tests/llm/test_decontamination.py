@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from viewpulse.llm import decontamination
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -23,7 +25,9 @@ def brute_force(text, items, n=10):
     return len(doc), sorted(hit), sorted(found)
 
 
-def test_matches_equal_a_search_word_by_word(spark):
+@pytest.mark.parametrize("block", [1_000_000, 100])
+def test_matches_equal_a_search_word_by_word(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK", block)
     rng = random.Random(7)
     common = ["the", "of", "a", "and"]
     rare = [f"w{i}é" for i in range(60)]
@@ -59,3 +63,11 @@ def test_near_matches_need_the_rarest_words_at_their_distance(spark):
     got = {r.doc_id: (r.hits, r.near_items) for r in decontamination.find_passages(
         df, spark.createDataFrame([(7, "five six " + passage[14:] + " two")], "item_id long, text string")).collect()}
     assert got[2] == ([], []) and got[3] == ([], [])
+
+
+def test_a_short_item_is_near_when_its_rarest_word_was_changed(spark):
+    df = spark.createDataFrame([(1, "we saw the purple heron today"), (2, "the heron and the purple"), (3, "nothing")],
+                               "doc_id long, text string")
+    items = spark.createDataFrame([(7, "the purple flamingo heron")], "item_id long, text string")
+    got = {r.doc_id: (r.hits, r.near_items) for r in decontamination.find_passages(df, items, slack=1).collect()}
+    assert got == {1: ([], ["7"]), 2: ([], []), 3: ([], [])}
