@@ -121,3 +121,16 @@ def test_places(spark):
     assert found(latest.select("visitor_id", "key")) == [("a", "k1"), ("c", "k3")]
     b = behavior(spark, [("v", "a", "1", 0, 2.0, 9.0, "x"), ("v", "a", "1", 1, 4.0, 9.0, "x"), ("v", "c", "1", 1, NAN, 9.0, "x")])
     assert found(A.country_playback_summary(b, latest)) == [("X", 1, 1, None), ("Y", 1, 2, 3.0)]
+
+
+def test_retention_curve_counts_played_parts_once(spark):
+    rows = [("v", "a", "1", 0, 5.0, 60.0, "play"), ("v", "a", "1", 10, 15.0, 60.0, "play"),    # parts 0 and 10
+            ("v", "a", "1", 20, 20.0, 60.0, "play"),                                             # ends where part 20 begins
+            ("v", "a", "1", 21, 55.0, 60.0, "seek"),                                             # a skip
+            ("v", "a", "1", 30, 10.0, 60.0, "seek"), ("v", "a", "1", 4000, 12.0, 60.0, "play"),  # part 10 again, hours apart
+            ("v", "b", "1", 0, 20.0, 60.0, "play"), ("v", "b", "1", 4, 30.0, 60.0, "play"),      # exactly as fast as allowed
+            ("v", "b", "1", 5, 34.5, 60.0, "play"),                                              # too fast
+            ("v", "c", "1", 0, 1.0, 60.0, "play"), ("v", "d", "1", 0, 61.0, 60.0, "play"),
+            ("v", "c", "2", None, 1.0, 60.0, "play"), ("w", "a", "1", 0, 0.0, NAN, "play"), ("w", "a", "1", 9, 9.0, 0.0, "play")]
+    got = sorted(map(tuple, V.retention_curve(behavior(spark, rows)).collect()))
+    assert got == [("v", 0, 1, 1 / 3), ("v", 10, 1, 1 / 3), ("v", 20, 1, 1 / 3)]

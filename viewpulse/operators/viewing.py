@@ -70,6 +70,30 @@ def daily_watch_time(behavior: DataFrame) -> DataFrame:
         F.sum("_watched").alias("watch_seconds"), F.count(F.lit(1)).alias("n_visitors"))
 
 
+def retention_curve(behavior: DataFrame, part_seconds: int = 10) -> DataFrame:
+    """Sessions per video that played each part of ``part_seconds`` of its content.
+
+    From a row of a session to the next, the content between their positions
+    was played if the position advanced at no more than double speed, give or
+    take a second; anything else is a skip.  ``share`` is of all sessions of
+    the video, those that played nothing included.
+    """
+    position, length = F.col("content_time").cast("double"), F.col("content_total_time").cast("double")
+    b = behavior.where(F.col("time_event").isNotNull() & finite(length) & (length > 0)
+                       & finite(position) & position.between(0, length))
+    pairs = consecutive(b.withColumn("content_time", position), SESSION, ["content_time"])
+    start, end = F.col("row.content_time"), F.col("next.content_time")
+    passed = F.col("next.time_event").cast("bigint") - F.col("row.time_event")
+    played = pairs.where((end > start) & (end - start <= 2 * (passed + 1)))
+    first, last = F.floor(start / part_seconds), F.ceil(end / part_seconds) - 1
+    parts = played.select(*SESSION, F.explode(F.sequence(first, last)).alias("part")).distinct()
+    counts = parts.groupBy("video_id", (F.col("part") * part_seconds).cast("int").alias("part_start")).agg(
+        F.count(F.lit(1)).alias("n_sessions"))
+    sessions = b.select(*SESSION).distinct().groupBy("video_id").agg(F.count(F.lit(1)).alias("_all"))
+    return counts.join(sessions, "video_id").select(
+        "video_id", "part_start", "n_sessions", (F.col("n_sessions") / F.col("_all")).alias("share"))
+
+
 def peak_concurrent_sessions(behavior: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """The most sessions open in one second per video, and the first such second.
 

@@ -169,6 +169,10 @@ def impossible_travel(spark: SparkSession, base: str) -> DataFrame:
     return V.impossible_travel(current_demographic(spark, base))
 
 
+def audience_retention_curve(spark: SparkSession, base: str) -> DataFrame:
+    return V.retention_curve(current_behavior(spark, base))
+
+
 def trailing_audience(spark: SparkSession, base: str) -> DataFrame:
     """Distinct visitors of the last day, week and four weeks, from one stored summary per day."""
     folder = run_folder(spark, "daily_visitors")
