@@ -37,9 +37,15 @@ def history_by_day(spark: SparkSession, base: str, root: str | None = None) -> D
 
     def fill(feed: str) -> list[tuple]:
         files.mkdirs(spark, f"{root}/{feed}/_versions")
-        history, lines = DayHistory(spark, f"{root}/{feed}", feed), read_log(spark, base, feed)
-        days = sorted(r.day for r in lines.select(utc_day(F.col("arrived_at")).alias("day")).distinct().collect())
-        return [(feed, day, event_day, n) for day in days for event_day, n in take_day(history, lines, feed, day).items()]
+        history, staged = DayHistory(spark, f"{root}/{feed}", feed), run_folder(spark, "history_days")
+        # All days are parsed at once; ``take_day`` does the same for one.
+        valid = valid_records(parse_lines(read_log(spark, base, feed), feed))
+        (typed_view(valid, feed, F.col("seq"), utc_day(F.col("arrived_at")).alias("run_day"))
+         .write.partitionBy("run_day").parquet(staged))
+        arrived = spark.read.schema(f"{history.columns}, run_day date").parquet(staged)
+        days = sorted(r.run_day for r in arrived.select("run_day").distinct().collect())
+        return [(feed, day, event_day, n) for day in days
+                for event_day, n in history.merge(arrived.where(F.col("run_day") == day).drop("run_day")).items()]
 
     with ThreadPoolExecutor(len(feeds.FEEDS)) as pool:                # the feeds do not depend on each other
         rows = [r for part in pool.map(inheritable_thread_target(spark)(fill), feeds.FEEDS) for r in part]
