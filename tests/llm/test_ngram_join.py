@@ -54,5 +54,18 @@ def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
         assert got[texts[t]].class_id == min(texts[u] for u in group)
 
 
+def test_texts_that_share_only_boilerplate_part(spark):
+    """Sixty texts of 60 common words and 40 of their own; the first two also have a near copy each."""
+    common, rows = [f"c{i}" for i in range(60)], []
+    for i in range(60):
+        own = [f"w{i}_{k}" for k in range(40)]
+        rows.append((i, common + own))
+        if i < 2:
+            rows.append((100 + i, common + own[:-3] + ["x", "y", "z"]))
+    grams = [(0, i, hash(g), len(runs(" ".join(words)))) for i, words in rows for g in runs(" ".join(words))]
+    got = ngram_join.split_by_rare_grams(spark.createDataFrame(grams, "root long, id long, gram long, size long"), 0.8)
+    assert {(r.node, r.root) for r in got.collect()} == {(100, 0), (101, 1)}
+
+
 def test_empty_table(spark):
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0

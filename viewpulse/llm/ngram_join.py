@@ -4,8 +4,10 @@ Documents that share a band of MinHash values are candidates.  Their values
 are compared a few at a time, and a pair is dropped as soon as the posterior
 probability that its Jaccard similarity reaches the threshold falls below a
 tolerance.  The exact similarity of the n-gram sets decides about the rest.
-Equal texts are compared once.  Groups of candidates are compared in blocks
-of bounded size, and only counts and one edge per document leave a block.
+Equal texts are compared once.  Large groups of candidates are first split by
+their members' rarest n-grams, as texts that share only what many have cannot
+reach the threshold.  Groups are compared in blocks of bounded size, and only
+counts and one edge per document leave a block.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.batches import flat_bytes, pieces, stored
@@ -138,6 +140,32 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _hung(buckets: DataFrame, by: list[str]) -> DataFrame:
+    """Components of documents that meet in a bucket: each hangs from the bucket's smallest one."""
+    shared = buckets.groupBy(*by).agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    return components(buckets.join(shared, by).selectExpr("id AS a", "first AS b"))
+
+
+def _with_roots(found: DataFrame) -> DataFrame:
+    return found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
+
+
+def split_by_rare_grams(grams: DataFrame, threshold: float) -> DataFrame:
+    """Split groups of documents without parting two that reach the threshold.
+
+    ``grams`` has one row per ``root``, ``id`` and different ``gram``, and the
+    document's number of them as ``size``.  Two sets of that similarity share
+    one of the rarest ``size - ceil(threshold * size) + 1`` grams of each,
+    whatever counts as rare, as long as all documents of a group agree on it.
+    Returns ``node`` and ``root`` of documents that still have company.
+    """
+    usual = grams.groupBy("root", "gram").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("id").orderBy("texts", "gram")
+    rare = (grams.join(usual, ["root", "gram"]).withColumn("place", F.row_number().over(order))
+            .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).where("texts > 1"))
+    return _hung(stored(rare.select("root", "gram", "id"), "rare-grams"), ["root", "gram"])
+
+
 def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, tolerance: float = 1e-4,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """Join documents whose sets of ``n``-word runs have a Jaccard similarity of
@@ -166,12 +194,25 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, toler
     firsts = signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("minhash").alias("minhash"))
     firsts = stored(firsts, "different-texts")
 
-    # Every document of a band bucket hangs from the bucket's smallest one.
     band = f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(minhash, b * {4 * ROWS} + 1, {4 * ROWS})))"
     buckets = firsts.where("minhash IS NOT NULL").select("id", F.explode(F.expr(band)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    candidates = components(buckets.join(shared, "bucket").selectExpr("id AS a", "first AS b"))
-    members = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
+    members = _with_roots(_hung(buckets, ["bucket"]))
+
+    def different_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            grams, runs = shingles(piece.column(1), n)
+            for i, own in enumerate(np.split(grams, np.cumsum(runs)[:-1])):
+                own = np.unique(own).view(np.int64)
+                same = pa.array(np.full(len(own), i))
+                yield pa.RecordBatch.from_arrays([piece.column(0).take(same), piece.column(2).take(same), pa.array(own),
+                                                  pa.array(np.full(len(own), len(own)))], names=["id", "root", "gram", "size"])
+
+    large = members.groupBy("root").count().where(F.col("count") > BLOCK).select("root")
+    crowded = stored(members.join(large, "root"), "large-groups")
+    grams = (rows.join(crowded.withColumnRenamed("node", "id"), "id").dropDuplicates(["id"]).select("id", "text", "root")
+             .mapInArrow(different_grams, f"id {kind}, root {kind}, gram bigint, size bigint"))
+    smaller = _with_roots(split_by_rare_grams(stored(grams, "grams"), threshold))
+    members = members.join(large, "root", "left_anti").select("node", "root").unionByName(smaller)
     blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = stored(members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")),
                      "candidates")
