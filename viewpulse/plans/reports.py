@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewpulse.operators import analytics as A
 from viewpulse.operators import joins as J
 from viewpulse.operators import viewing as V
+from viewpulse.operators import visitors as U
 from viewpulse.plans.current import current_behavior, current_demographic
 from viewpulse.session import run_folder
 
@@ -16,6 +19,9 @@ FILTER_ACTIONS = ["play", "pause"]
 FILTER_START = 1710028800
 FILTER_END = 1710633600
 
+# Moment of the return forecast: 2024-03-25 (UTC).
+FORECAST_DAY = dt.date(2024, 3, 25)
+
 
 def filter_events(spark: SparkSession, base: str) -> DataFrame:
     return A.filter_events(current_behavior(spark, base), FILTER_ACTIONS, FILTER_START, FILTER_END)
@@ -178,3 +184,18 @@ def trailing_audience(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "daily_visitors")
     A.daily_visitor_sketches(current_behavior(spark, base)).write.parquet(folder)
     return A.trailing_audience(spark.read.schema("day date, visitors binary").parquet(folder))
+
+
+def _summary(df: DataFrame, job: str) -> DataFrame:
+    """A small table that a model reads several times, written once."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def audience_segments(spark: SparkSession, base: str) -> DataFrame:
+    return U.segments(_summary(U.viewing_habits(current_behavior(spark, base)), "viewing_habits"))
+
+
+def visitor_return_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return U.return_forecast(_summary(U.visitor_days(current_behavior(spark, base)), "visitor_days"), FORECAST_DAY)
