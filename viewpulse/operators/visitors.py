@@ -76,11 +76,13 @@ def _as_of(days: DataFrame, moments: list[int]) -> DataFrame:
     ago = F.col("moment") - F.col("day")                      # 1 is the day before
     before, after = ago > 0, (ago <= 0) & (ago > -HORIZON)
     known = days.withColumn("moment", F.explode(F.lit(moments))).groupBy("visitor_id", "moment").agg(
-        F.min(F.when(before, ago)).alias("last"), F.max(after).alias("returned"),
+        F.min(F.when(before, ago)).alias("last"), F.max(F.when(before, ago)).alias("first"),
+        F.count(F.when(before, 1)).alias("days"), F.max(after).alias("returned"),
         *(F.count(F.when(before & (ago <= s), 1)).alias(f"days_{s}") for s in SPANS),
         F.sum(F.when(before & (ago <= SPANS[-1]), F.col("n")).otherwise(0)).alias("rows"))
     return known.where("last IS NOT NULL").select(
-        "visitor_id", "returned", F.log("last").alias("log_last"), *(f"days_{s}" for s in SPANS), F.log1p("rows").alias("log_rows"))
+        "visitor_id", "returned", *(F.log(c).alias(f"log_{c}") for c in ("last", "first", "days")),
+        *(f"days_{s}" for s in SPANS), F.log1p("rows").alias("log_rows"))
 
 
 def return_forecast(days: DataFrame, day: dt.date) -> DataFrame:
