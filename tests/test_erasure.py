@@ -5,6 +5,8 @@ import datetime as dt
 from helpers import BEHAVIOR, DEMOGRAPHIC, log_df, record
 
 from viewpulse.plans.erasure import forget_visitors
+from viewpulse.session import checkpoint_root
+from viewpulse.sources import files
 from viewpulse.sources.tables import CELL_SCHEMA
 
 WHEN = dt.datetime(2024, 3, 1)
@@ -28,6 +30,8 @@ def test_everything_of_a_visitor_goes_and_the_rest_stays(spark, scratch):
     got = forget_visitors(spark, f"{scratch}/old", asked, f"{scratch}/new")
     assert sorted(map(tuple, got.collect())) == [("a b", 1, 1, 0), ("nobody", 0, 0, 0), ("u7", 4, 0, 5)]
 
+    assert not files.list_names(spark, f"{checkpoint_root(spark)}/viewpulse/erasure")   # no ids are left behind
+
     read = lambda name: spark.read.parquet(f"{scratch}/new/{name}.parquet")
     assert sorted(r.line for r in read("behavior_log").collect()) == sorted(kept)
     assert [r.line for r in read("demographic_log").collect()] == [record(DEMOGRAPHIC)]

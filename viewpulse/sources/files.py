@@ -68,3 +68,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
         return True
     fs.delete(tmp, False)
     return False
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
