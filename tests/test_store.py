@@ -54,6 +54,24 @@ def test_merge_keeps_unwritten_cells(spark, odd):
                 r["row_key"], "x", r["qualifier"]) in merged.index
 
 
+def test_merge_shuffles_records_before_they_are_cells(spark):
+    cells = [("v", "behavior", "3", "action", "old", 1), ("v", "behavior", "3", "other", "stays", 1),
+             ("w", "behavior", "3", "action", "first", 1), ("w", "behavior", "3", "action", None, 2),
+             ("v", "demographic", "3", "city", "Oslo", 1), ("v", None, "3", "action", "stays", 1)]
+    store_df = spark.createDataFrame(cells, "row_key string, table_name string, family string, qualifier string, value string, ts long")
+    store_df = store_df.withColumn("version_ts", store_df.ts.cast("timestamp"))
+    empty = [spark.createDataFrame([], ", ".join(f"{c} string" for c in ["key", *feeds.columns(f)])) for f in feeds.FEEDS]
+    record = spark.createDataFrame([("v", *feeds.columns("behavior"))], empty[0].schema)
+    merged = merge_into_store(store_df, record, empty[1])
+    want = {("behavior", "v", family, q, q) for family, q in feeds.cells("behavior")}
+    want |= {("behavior", "v", "3", "other", "stays"), ("behavior", "w", "3", "action", None),
+             ("demographic", "v", "3", "city", "Oslo"), (None, "v", "3", "action", "stays")}
+    got = [tuple(r) for r in merged.collect()]
+    assert len(got) == len(want) and set(got) == want
+    plan = merge_into_store(store_df, record, empty[1])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate") < min(plan.index("Join"), plan.index("Aggregate"))
+
+
 def test_typed_views_cast_stored_text(spark, odd):
     typed = store.behavior_typed(spark, odd).toPandas().set_index("key")
     texts = store.behavior_cells_to_rows(spark, odd).toPandas().set_index("key")
