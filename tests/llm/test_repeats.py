@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -53,5 +54,15 @@ def test_cuts_equal_a_search_of_all_strings(spark, monkeypatch, task):
     assert got == brute_force(docs)
 
 
+def test_texts_that_share_only_phrases_are_not_filed_together():
+    rng = random.Random(5)
+    say = lambda n: "".join(rng.choices(string.ascii_letters, k=n))
+    phrases = [say(20) for _ in range(10)]
+    texts = ["".join(p + say(40) for p in phrases).encode() for _ in range(30)]     # made-up prose with common phrases
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes, text, _, _ = repeats.filed(data, np.cumsum([0, *map(len, texts)]))
+    assert len(set(hashes.tolist())) == len({*zip(hashes.tolist(), text.tolist())})
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

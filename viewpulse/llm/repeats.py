@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from viewpulse.llm.batches import flat_bytes, pieces, stored
 
 LEAST = 50                   # bytes of a repeated string
-GRAM = 16                    # bytes whose hash files it
+GRAM = 24                    # bytes whose hash files it; far more texts share shorter runs by chance as a corpus grows
 SEGMENT = 512                # strings in one segment at most
-FILED = (1 << 48) - 1        # bits of a hash that look for other texts; chance matches are compared in full
+FILED = (1 << 40) - 1        # bits of a hash that look for other texts; chance matches are compared in full
 TASK_BYTES = 4 << 20         # text whose segments one transform covers, on average
 
 
