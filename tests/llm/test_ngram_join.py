@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from viewpulse.llm import components as component_search
 from viewpulse.llm import ngram_join
 from viewpulse.llm.components import components
 
@@ -24,6 +25,19 @@ def test_components(spark):
     assert got == {n: r for n, r in root.items() if n != r}
 
 
+@pytest.mark.parametrize("edges, most", [
+    ([(0, i) for i in range(1, 40)] * 2, 1),                              # hangs from node 0 already
+    ([(i, k) for i in range(2, 40) for k in (0, 1)], 2),                  # all nodes hang from the same two
+    ([(i, i + 1) for i in range(64)], 7),
+])
+def test_components_are_written_few_times(spark, monkeypatch, edges, most):
+    written, stored = [], component_search.stored
+    monkeypatch.setattr(component_search, "stored", lambda df, job: written.append(job) or stored(df, job))
+    got = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r.node, r.root) for r in got) == [(n, 0) for n in range(1, 1 + max(map(max, edges)))]
+    assert len(written) <= most
+
+
 @pytest.mark.parametrize("block", [512, 7])
 def test_links_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(ngram_join, "BLOCK", block)

@@ -1,36 +1,37 @@
-"""Connected components by alternating star contraction."""
+"""Connected components by hanging nodes from ever smaller neighbours."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.llm.batches import stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _hang(edges: DataFrame) -> DataFrame:
+    """Hang each ``a`` and all its ``b`` from the smallest ``b``; repeated edges go."""
+    near = Window.partitionBy("a").orderBy("b")
+    seen = edges.select("a", "b", F.first("b").over(near).alias("m"), F.lag("b").over(near).alias("before"))
+    return seen.where("before IS NULL OR before != b").selectExpr("IF(b = m, a, b) AS a", "m AS b")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each ``a`` has one edge and no ``b`` hangs from another node."""
+    ends = edges.select(F.explode(F.expr("array(struct(a AS node, 1 AS up), struct(b AS node, 0 AS up))")).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count("*").alias("ends"))
+    return nodes.where("up > 1 OR up = 1 AND ends > 1").count() == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with.
 
-    ``edges`` has columns ``a`` and ``b``.  Each round hangs the neighbours of
-    a node from the smallest of them, first the larger and then the smaller
-    ones, until only stars are left: a number of rounds that grows with the
-    logarithm of the graph's size.  Roots and isolated nodes are not returned.
+    ``edges`` has columns ``a`` and ``b``.  Each round moves every edge's
+    smaller end up to the smallest node that end hangs from, which halves the
+    way to the root, and joins trees that share a node.  It ends as soon as
+    only stars are left.  Roots and isolated nodes are not returned.
     """
-    edges = stored(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "edges")
-    before = _state(edges)
-    while before[0]:
-        both = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) AS m")
-        large = both.where("b > a").join(least, "a").selectExpr("b AS a", "m AS b").where("a != b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b != m").selectExpr("b AS a", "m AS b")
-        edges = stored(small.unionByName(least.selectExpr("a", "m AS b")).distinct(), "edges")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
+    edges = stored(_hang(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")), "edges")
+    while not _only_stars(edges):
+        above = edges.groupBy("a").agg(F.min("b").alias("above")).withColumnRenamed("a", "b")
+        edges = stored(_hang(edges.join(above, "b", "left").selectExpr("a", "coalesce(above, b) AS b")), "edges")
     return edges.selectExpr("a AS node", "b AS root")

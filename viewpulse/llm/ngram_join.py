@@ -142,14 +142,20 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _hung(buckets: DataFrame, by: list[str]) -> DataFrame:
     """Components of documents that meet in a bucket: each hangs from the bucket's smallest one."""
-    shared = buckets.groupBy(*by).agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    return components(buckets.join(shared, by).selectExpr("id AS a", "first AS b"))
+    first = F.first("id").over(Window.partitionBy(*by).orderBy("id"))
+    return components(buckets.select(F.col("id").alias("a"), first.alias("b")))
 
 
 def _with_roots(found: DataFrame) -> DataFrame:
     return found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
 
 
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members with the number of ``blocks`` that their group is compared in."""
+    groups = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return members.join(groups, "root").select("node", "root", "blocks")
+
+
 def split_by_rare_grams(grams: DataFrame, threshold: float) -> DataFrame:
     """Split groups of documents without parting two that reach the threshold.
 
@@ -163,7 +169,7 @@ def split_by_rare_grams(grams: DataFrame, threshold: float) -> DataFrame:
     order = Window.partitionBy("id").orderBy("texts", "gram")
     rare = (grams.join(usual, ["root", "gram"]).withColumn("place", F.row_number().over(order))
             .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1).where("texts > 1"))
-    return _hung(stored(rare.select("root", "gram", "id"), "rare-grams"), ["root", "gram"])
+    return _hung(rare.select("root", "gram", "id"), ["root", "gram"])
 
 
 def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, tolerance: float = 1e-4,
@@ -196,7 +202,7 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, toler
 
     band = f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(minhash, b * {4 * ROWS} + 1, {4 * ROWS})))"
     buckets = firsts.where("minhash IS NOT NULL").select("id", F.explode(F.expr(band)).alias("bucket"))
-    members = _with_roots(_hung(buckets, ["bucket"]))
+    members = stored(_in_blocks(_with_roots(_hung(buckets, ["bucket"]))), "candidates")
 
     def different_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -207,15 +213,12 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, toler
                 yield pa.RecordBatch.from_arrays([piece.column(0).take(same), piece.column(2).take(same), pa.array(own),
                                                   pa.array(np.full(len(own), len(own)))], names=["id", "root", "gram", "size"])
 
-    large = members.groupBy("root").count().where(F.col("count") > BLOCK).select("root")
-    crowded = stored(members.join(large, "root"), "large-groups")
-    grams = (rows.join(crowded.withColumnRenamed("node", "id"), "id").dropDuplicates(["id"]).select("id", "text", "root")
+    crowded = members.where("blocks > 1").select(F.col("node").alias("id"), "root")
+    grams = (rows.join(crowded, "id").dropDuplicates(["id"]).select("id", "text", "root")
              .mapInArrow(different_grams, f"id {kind}, root {kind}, gram bigint, size bigint"))
     smaller = _with_roots(split_by_rare_grams(stored(grams, "grams"), threshold))
-    members = members.join(large, "root", "left_anti").select("node", "root").unionByName(smaller)
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = stored(members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")),
-                     "candidates")
+    members = (members.where("blocks = 1").unionByName(_in_blocks(smaller))
+               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
